@@ -191,3 +191,185 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 20% test set per class, seed 42."""
     mart = _labelled(spark, data_dir).select("customer_id", "application_id", LABEL)
     return ranking.stratified_split(mart, LABEL, ["customer_id", "application_id"], 0.2, seed=42)
+
+
+# Models ---------------------------------------------------------------------
+def _model_dir(spark, data_dir) -> str:
+    return f"{_wh(spark, data_dir).root}/models/default"
+
+
+def _training_data(spark, data_dir):
+    from lendflow.plans import model as M
+
+    return M.prepare(_labelled(spark, data_dir))
+
+
+def stratified_cv_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold stratified cross-validation of the boosted-tree default model."""
+    from lendflow.plans import model as M
+
+    wh = _wh(spark, data_dir)
+
+    def build():
+        data, numeric, categorical, _ = _training_data(spark, data_dir)
+        return M.cross_validate(data, numeric, categorical, stratified_folds(spark, data_dir))
+
+    return wh._stored("models/cv_auc", build)
+
+
+def cv_auc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and population standard deviation of the cross-validated fold AUCs."""
+    from lendflow.operators.metrics import cv_summary
+
+    return cv_summary(stratified_cv_auc(spark, data_dir))
+
+
+def train_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit on all labelled mart rows, save model and manifest, report in-sample probabilities.
+
+    ``default`` is the true label.  Results are also written as CSV.
+    """
+    from lendflow.plans import model as M
+    from lendflow.sources.storage import path_exists
+
+    wh = _wh(spark, data_dir)
+    path = _model_dir(spark, data_dir)
+
+    def build():
+        data, numeric, categorical, label = _training_data(spark, data_dir)
+        if not path_exists(spark, f"{path}/manifest/_SUCCESS"):
+            model = M.fit_boosted_trees(data, numeric, categorical)
+            M.save_model(spark, model, path, feature_mart(spark, data_dir).schema, numeric, categorical)
+        model, _ = M.load_model(spark, path)
+        return M.probability(model, data).select(
+            "customer_id", "application_id", "prob", F.col(label).cast("int").alias("default"))
+
+    results = wh._stored("models/training_results", build)
+    csv_dir = f"{path}/results_csv"
+    if not path_exists(spark, f"{csv_dir}/_SUCCESS"):
+        results.write.mode("overwrite").option("header", True).csv(csv_dir)
+    return results
+
+
+def model_save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the saved model and score every mart row beside the probability saved at training."""
+    from lendflow.plans import model as M
+
+    saved = train_default_model(spark, data_dir).select("customer_id", "application_id",
+                                                        F.col("prob").alias("prob_saved"))
+    model, manifest = M.load_model(spark, _model_dir(spark, data_dir))
+    loaded = M.score(model, manifest, _labelled(spark, data_dir)).select(
+        "customer_id", "application_id", F.col("prob").alias("prob_loaded"))
+    return saved.join(loaded, ["customer_id", "application_id"], "full")
+
+
+def score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the mart's applications with the saved model; ``default`` is the prediction at 0.5."""
+    from lendflow.plans import model as M
+    from lendflow.sources.storage import path_exists
+
+    train_default_model(spark, data_dir)
+    path = _model_dir(spark, data_dir)
+    model, manifest = M.load_model(spark, path)
+    scored = _wh(spark, data_dir)._stored(
+        "models/scores", lambda: M.score(model, manifest, feature_mart(spark, data_dir)))
+    csv_dir = f"{path}/scores_csv"
+    if not path_exists(spark, f"{csv_dir}/_SUCCESS"):
+        scored.write.mode("overwrite").option("header", True).csv(csv_dir)
+    return scored
+
+
+def confusion_matrix_in_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-sample counts of (true, predicted at 0.5) default labels, all four pairs."""
+    results = train_default_model(spark, data_dir)
+    counts = results.groupBy(F.col("default").alias("actual"),
+                             (F.col("prob") >= 0.5).cast("int").alias("predicted")).count()
+    pairs = spark.createDataFrame([(a, p) for a in (0, 1) for p in (0, 1)], "actual int, predicted int")
+    return pairs.join(counts, ["actual", "predicted"], "left").select(
+        "actual", "predicted", F.coalesce("count", F.lit(0)).cast("bigint").alias("rows"))
+
+
+def logistic_baseline_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic regression on a stratified 80/20 split with one-hot categories; test ROC AUC."""
+    from lendflow.operators.metrics import roc_auc
+    from lendflow.plans import model as M
+
+    data, numeric, categorical, label = _training_data(spark, data_dir)
+    split = stratified_split(spark, data_dir).select("customer_id", "application_id", "is_test")
+    keyed = data.join(split, ["customer_id", "application_id"]).persist()
+    train, test = keyed.where(~F.col("is_test")), keyed.where(F.col("is_test"))
+    model = M.fit_logistic(train, numeric, categorical)
+    auc = roc_auc(M.probability(model, test).withColumn("__all", F.lit(1)), ["__all"], "prob", label)
+    sizes = keyed.groupBy(F.lit(1).alias("__all")).agg(F.count_if(~F.col("is_test")).alias("train_rows"))
+    return auc.join(sizes, "__all").select(
+        F.col("train_rows").cast("bigint"), F.col("rows").alias("test_rows"),
+        F.col("positives").alias("test_positives"), "auc")
+
+
+# Layers, sinks and profiles -------------------------------------------------------
+def _layer_inputs(spark, data_dir):
+    from lendflow.plans.feeds import FEEDS
+
+    wh = _wh(spark, data_dir)
+    landing = {f.landing_table: wh.cleaned(f.name).select(*RAW_COLUMNS[f.name]) for f in FEEDS}
+    staging_schemas = {f.stage_table: staging.staged_table(wh, f.stage_table).schema for f in FEEDS}
+    return wh, landing, staging_schemas
+
+
+def create_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the landing, stg and mart schemas and tables if absent; one row per column."""
+    from lendflow.plans import layers
+
+    wh, landing, staging_schemas = _layer_inputs(spark, data_dir)
+    return layers.create_layers(spark, f"{wh.root}/catalog", {t: df.schema for t, df in landing.items()},
+                                staging_schemas, layers.mart_schema(feature_mart(spark, data_dir)))
+
+
+def load_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fully refresh the six landing tables; row count per table after the load."""
+    from lendflow.plans import layers
+
+    wh, landing, _ = _layer_inputs(spark, data_dir)
+    return layers.load_landing(spark, f"{wh.root}/catalog", landing)
+
+
+def write_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write cleaned demographics as headed CSV into a fresh folder and read it back."""
+    from lendflow.session import new_run_dir
+    from lendflow.sources import files
+
+    cleaned = clean_demographics(spark, data_dir)
+    out = new_run_dir(spark, "demographics_csv")
+    files.write_csv(cleaned, out)
+    return files.read_csv(spark, out, cleaned.schema)
+
+
+def export_mart_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the feature mart as headed CSV files and read them back with the mart's types."""
+    from lendflow.session import new_run_dir
+    from lendflow.sources import files
+
+    mart = feature_mart(spark, data_dir)
+    out = new_run_dir(spark, "mart_csv")
+    files.write_csv(mart, out)
+    return files.read_csv(spark, out, mart.schema)
+
+
+def column_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, blanks, distinct values and longest text of every column of the six raw feeds."""
+    from lendflow.plans.feeds import FEEDS
+    from lendflow.plans.profiling import column_profile
+
+    wh = _wh(spark, data_dir)
+    out = None
+    for f in FEEDS:
+        p = column_profile(f.name, wh.raw(f.name))
+        out = p if out is None else out.unionByName(p)
+    return out
+
+
+def delivery_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, applications, late rows and largest lag per application delivery."""
+    from lendflow.plans.profiling import delivery_lateness
+
+    return delivery_lateness(_wh(spark, data_dir).raw("application_metadata"))
