@@ -11,6 +11,19 @@ from importlib import resources
 
 # Query name -> SQL file (relative to the lendflow package).
 _FILES = {
+    "clean_credit_history": "plans/sql/credit_history_rounded.sql",
+    "clean_financial_ratios": "plans/sql/financial_ratios_parsed.sql",
+    "check_not_null_keys": "plans/sql/null_staging_keys.sql",
+    "check_id_alignment": "plans/sql/customer_feed_presence.sql",
+    "delivery_lateness_report": "plans/sql/application_delivery_lateness.sql",
+    "column_quality_profile": "plans/sql/raw_column_profile.sql",
+    "read_csv_source": "sources/sql/demographics_csv_read_back.sql",
+    "read_jsonl_source": "sources/sql/financial_ratios_read_back.sql",
+    "convert_financial_ratios_jsonl": "sources/sql/financial_ratios_read_back.sql",
+    "read_xml_source": "sources/sql/geographic_data_read_back.sql",
+    "convert_geographic_xml": "sources/sql/geographic_data_read_back.sql",
+    "read_xlsx_workbooks": "sources/sql/loan_details_read_back.sql",
+    "stream_hourly_applications": "streaming/sql/hourly_on_time_applications.sql",
 }
 
 

@@ -57,7 +57,8 @@ def null_keys(wh: Warehouse) -> DataFrame:
         stacked = F.array(*[F.struct(F.lit(k).alias("key_column"), F.col(k).alias("null_rows")) for k in f.keys])
         frames.append(
             counts.select(F.explode(stacked).alias("s")).select(
-                F.lit(f.stage_table).alias("table_name"), "s.key_column", F.col("s.null_rows").cast("bigint")
+                F.lit(f.stage_table).alias("table_name"), "s.key_column",
+                F.col("s.null_rows").cast("bigint").alias("null_rows")
             )
         )
     return _union(frames)
