@@ -63,6 +63,17 @@ def number_or_null(c: Column | str) -> Column:
     )
 
 
+def missing_text(t: Column) -> Column:
+    """True for stripped text that counts as a missing number (NULL, empty, a token)."""
+    return t.isNull() | (t == "") | t.isin(*MISSING_NUMBER_TOKENS)
+
+
+def parse_decimal_text(t: Column) -> Column:
+    """Stripped decimal text to a finite double; NULL when missing or unparseable."""
+    value = F.when(~missing_text(t) & t.rlike(_DECIMAL_NUMBER), t.try_cast("double"))
+    return F.when(~F.isnan(value) & (F.abs(value) < float("inf")), value)
+
+
 def number_unparsed(c: Column | str) -> Column:
     """True where the text is neither missing nor a finite decimal number."""
     return ~is_missing_number(c) & number_or_null(c).isNull()

@@ -44,8 +44,13 @@ def clean_demographics(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def clean_financial_ratios(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    bad = _quarantine(df, {c: C.number_unparsed(c) for c in FINANCIAL_VALUE_COLUMNS})
-    out = df.withColumns({c: C.number_or_null(c) for c in FINANCIAL_VALUE_COLUMNS})
+    # Strip and trim each text once; the parse then reads the stripped text,
+    # which keeps the generated code small for fifteen columns.
+    texts = df.withColumns({f"__t_{c}": C.decimal_text(c) for c in FINANCIAL_VALUE_COLUMNS})
+    values = texts.withColumns({f"__v_{c}": C.parse_decimal_text(F.col(f"__t_{c}")) for c in FINANCIAL_VALUE_COLUMNS})
+    unparsed = {c: ~C.missing_text(F.col(f"__t_{c}")) & F.col(f"__v_{c}").isNull() for c in FINANCIAL_VALUE_COLUMNS}
+    bad = _quarantine(values, unparsed).select(*df.columns, "failed_columns")
+    out = values.withColumns({c: F.col(f"__v_{c}") for c in FINANCIAL_VALUE_COLUMNS}).select(*df.columns)
     return out, bad
 
 
