@@ -373,3 +373,39 @@ def delivery_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from lendflow.plans.profiling import delivery_lateness
 
     return delivery_lateness(_wh(spark, data_dir).raw("application_metadata"))
+
+
+def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart stored at the one-third delivery cutoff, brought forward to the two-thirds cutoff.
+
+    Equals the mart rebuilt from scratch at the later cutoff, while only
+    customers touched in between are recomputed.
+    """
+    from lendflow.plans.warehouse import refresh_mart
+
+    wh = _wh(spark, data_dir)
+    t1, t2 = delivery_cutoffs(spark, data_dir)
+    stored = wh._stored("mart/as_of_first_cutoff", lambda: wh.mart(as_of=t1))
+    return refresh_mart(wh, stored, t1, t2)
+
+
+def daily_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily loads to the two-thirds cutoff day, rerun once (a restart), then to the last delivery day.
+
+    Returns what each run applied; the rerun applies the same deliveries again
+    into the same folders, and the last run only the remaining ones.
+    """
+    from lendflow.plans.daily import daily_load
+    from lendflow.plans.feeds import FEEDS
+    from lendflow.session import new_run_dir
+
+    wh = _wh(spark, data_dir)
+    root = new_run_dir(spark, "daily_load")
+    _, t2 = delivery_cutoffs(spark, data_dir)
+    cutoff_day = spark.range(1).select(F.date_format(t2, "yyyy-MM-dd")).first()[0]
+    last_day = max(wh.raw(f.name).agg(F.max("received_at")).first()[0] for f in FEEDS).strftime("%Y-%m-%d")
+    out = None
+    for i, day in enumerate([cutoff_day, cutoff_day, last_day]):
+        run = daily_load(wh, root, day).withColumn("run", F.lit(i + 1)).checkpoint(eager=True)
+        out = run if out is None else out.unionByName(run)
+    return out

@@ -114,3 +114,35 @@ class Warehouse:
         if as_of is not None:
             return build_mart(self.states(as_of))
         return self._stored("mart/loan_default_features", lambda: build_mart(self.states()))
+
+
+def touched_customers(wh: Warehouse, after, until) -> DataFrame:
+    """Customers with an applied change in any feed delivered in (after, until]."""
+    frames = []
+    for f in FEEDS:
+        t = F.col("received_at")
+        frames.append(wh.annotated(f.stage_table)
+                      .where(F.col("reason").isNull() & (t > F.lit(after).cast("timestamp"))
+                             & (t <= F.lit(until).cast("timestamp")))
+                      .select("customer_id"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.distinct()
+
+
+def refresh_mart(wh: Warehouse, stored: DataFrame, after, until) -> DataFrame:
+    """Bring a mart stored as of ``after`` forward to ``until``.
+
+    Only customers touched by deliveries in between are rebuilt: their
+    staging rows are narrowed to those customers before the latest versions
+    are taken, and their mart rows replace the stored ones; every other row
+    is kept as stored.
+    """
+    touched = touched_customers(wh, after, until)
+    states = {}
+    for f in FEEDS:
+        narrowed = wh.annotated(f.stage_table).join(touched, "customer_id", "left_semi")
+        states[f.stage_table] = final_state(narrowed, f.keys, f.value_columns, as_of=until)
+    fresh = build_mart(states)
+    return stored.join(touched, "customer_id", "left_anti").unionByName(fresh.select(*stored.columns))
