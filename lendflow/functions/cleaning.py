@@ -125,3 +125,13 @@ def match_key(c: Column | str) -> Column:
 def is_blank(c: Column | str) -> Column:
     """True for text that is empty or only white space (spaces, tabs, breaks)."""
     return _col(c).rlike(r"^\s*$")
+
+
+def present_names(named: dict) -> Column:
+    """Array of the names whose condition is true, in order (empty when none is).
+
+    Built with ``concat_ws`` and ``split`` rather than an array filter so it
+    stays inside generated code.  Names must not contain commas.
+    """
+    joined = F.concat_ws(",", *[F.when(cond, F.lit(name)) for name, cond in named.items()])
+    return F.when(joined == "", F.array().cast("array<string>")).otherwise(F.split(joined, ","))

@@ -12,9 +12,28 @@ from importlib import resources
 # Query name -> SQL file (relative to the lendflow package).
 _FILES = {
     "clean_credit_history": "plans/sql/credit_history_rounded.sql",
+    "clean_demographics": "plans/sql/demographics_cleaned.sql",
+    "clean_loan_details": "plans/sql/loan_details_cleaned.sql",
+    "category_match_audit": "plans/sql/category_match_audit.sql",
     "clean_financial_ratios": "plans/sql/financial_ratios_parsed.sql",
     "check_not_null_keys": "plans/sql/null_staging_keys.sql",
     "check_id_alignment": "plans/sql/customer_feed_presence.sql",
+    "merge_customer": "plans/sql/staged_customer.sql",
+    "merge_application": "plans/sql/staged_application.sql",
+    "merge_financial_profile": "plans/sql/staged_financial_profile.sql",
+    "merge_loan": "plans/sql/staged_loan.sql",
+    "merge_credit_profile": "plans/sql/staged_credit_profile.sql",
+    "merge_geography": "plans/sql/staged_geography.sql",
+    "quarantine_report": "plans/sql/rejected_raw_rows.sql",
+    "check_primary_keys": "plans/sql/repeated_delivery_keys.sql",
+    "check_foreign_keys": "plans/sql/orphan_customer_keys.sql",
+    "staging_change_log": "plans/sql/staging_changes_per_delivery.sql",
+    "reconcile_row_counts": "plans/sql/feed_row_reconciliation.sql",
+    "feature_mart": "plans/sql/loan_default_features.sql",
+    "customer_application_summary": "plans/sql/customer_default_summary.sql",
+    "default_rate_by_segment": "plans/sql/segment_default_rates.sql",
+    "univariate_feature_auc": "plans/sql/single_feature_auc.sql",
+    "dataset_summary": "plans/sql/training_table_summary.sql",
     "delivery_lateness_report": "plans/sql/application_delivery_lateness.sql",
     "column_quality_profile": "plans/sql/raw_column_profile.sql",
     "read_csv_source": "sources/sql/demographics_csv_read_back.sql",

@@ -30,11 +30,7 @@ FINANCIAL_VALUE_COLUMNS = (
 
 def _quarantine(df: DataFrame, bad: dict) -> DataFrame:
     """Rows with at least one failed column, with the failed column names."""
-    names = F.array(*[F.when(cond, F.lit(name)) for name, cond in bad.items()])
-    return (
-        df.withColumn("failed_columns", F.filter(names, lambda n: n.isNotNull()))
-        .where(F.size("failed_columns") > 0)
-    )
+    return df.withColumn("failed_columns", C.present_names(bad)).where(F.size("failed_columns") > 0)
 
 
 def clean_demographics(df: DataFrame) -> tuple[DataFrame, DataFrame]:

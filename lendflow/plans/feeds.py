@@ -287,10 +287,8 @@ def stage(feed: Feed, cleaned: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
 
 def type_breaks(feed: Feed, cleaned: DataFrame) -> DataFrame:
     """One row per (column, reason) break of a cleaned feed's staging projection."""
-    pairs = F.array(*[
-        F.struct(F.lit(c.name).alias("column_name"), c.break_reason().alias("reason")) for c in feed.columns
-    ])
+    labels = F.concat_ws(",", *[F.concat(F.lit(f"{c.name}:"), c.break_reason()) for c in feed.columns])
     return (
-        cleaned.select(F.explode(F.filter(pairs, lambda p: p["reason"].isNotNull())).alias("b"))
-        .select("b.column_name", "b.reason")
+        cleaned.select(F.explode(F.split(labels, ",")).alias("b")).where(F.col("b") != "")
+        .select(F.split("b", ":")[0].alias("column_name"), F.split("b", ":")[1].alias("reason"))
     )

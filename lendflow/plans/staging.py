@@ -11,6 +11,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendflow.functions.cleaning import present_names
 from lendflow.operators.upsert import delivery_changes
 from lendflow.plans.feeds import FEEDS, FEEDS_BY_TABLE, type_breaks
 from lendflow.plans.warehouse import Warehouse
@@ -217,10 +218,7 @@ def snapshot_diff(wh: Warehouse, t1, t2) -> DataFrame:
         o = old.select(*f.keys, F.struct(*f.value_columns).alias("o"))
         n = new.select(*f.keys, F.struct(*f.value_columns).alias("n"))
         j = n.join(o, list(f.keys), "left")
-        changed = F.filter(
-            F.array(*[F.when(~F.col(f"n.{v}").eqNullSafe(F.col(f"o.{v}")), F.lit(v)) for v in sorted(f.value_columns)]),
-            lambda x: x.isNotNull(),
-        )
+        changed = present_names({v: ~F.col(f"n.{v}").eqNullSafe(F.col(f"o.{v}")) for v in sorted(f.value_columns)})
         frames.append(
             j.select(
                 F.lit(f.stage_table).alias("table_name"),
