@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendflow.session import work_root
+
 
 def annotate_deliveries(
     staged: DataFrame,
@@ -69,6 +71,11 @@ def annotate_deliveries(
     rows = rows.withColumn(
         "__pre", F.coalesce(F.col(invalid_col), F.when(F.col("is_orphan"), F.lit("orphan")))
     )
+    # The distinct rows feed both the conflict check and the rejected rows;
+    # storing them once (in the shared checkpoint folder) avoids re-reading
+    # and re-aggregating the input for each branch.
+    work_root(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
 
     version = F.struct(*values)
     candidates = rows.where(F.col("__pre").isNull())
