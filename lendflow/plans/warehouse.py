@@ -23,6 +23,31 @@ from lendflow.sources.storage import fingerprint, path_exists
 _OPEN: dict[tuple[str, str], "Warehouse"] = {}
 
 
+def _code_digest() -> str:
+    """Digest of this package's source, so layers built by other code are never reused."""
+    import hashlib
+    from importlib import resources
+
+    h = hashlib.sha256(__version__.encode())
+    root = resources.files("lendflow")
+    stack = [root]
+    files = []
+    while stack:
+        node = stack.pop()
+        for child in node.iterdir():
+            if child.is_dir():
+                stack.append(child)
+            elif child.name.endswith((".py", ".sql")):
+                files.append(child)
+    for f in sorted(files, key=lambda x: str(x)):
+        h.update(str(f).encode())
+        h.update(f.read_bytes())
+    return h.hexdigest()[:16]
+
+
+_CODE = _code_digest()
+
+
 class Warehouse:
     """Layers derived from the raw feeds in ``data_dir``."""
 
@@ -31,7 +56,7 @@ class Warehouse:
         self.data_dir = data_dir.rstrip("/")
         if root is None:
             paths = [f"{self.data_dir}/{f.name}.parquet" for f in FEEDS]
-            root = f"{work_root(spark)}/warehouse/{fingerprint(spark, paths, __version__)}"
+            root = f"{work_root(spark)}/warehouse/{fingerprint(spark, paths, _CODE)}"
         self.root = root
         self._tables: dict[str, DataFrame] = {}
 
