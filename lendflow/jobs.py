@@ -361,11 +361,7 @@ def column_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     from lendflow.plans.profiling import column_profile
 
     wh = _wh(spark, data_dir)
-    out = None
-    for f in FEEDS:
-        p = column_profile(f.name, wh.raw(f.name))
-        out = p if out is None else out.unionByName(p)
-    return out
+    return column_profile({f.name: wh.raw(f.name) for f in FEEDS})
 
 
 def delivery_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:

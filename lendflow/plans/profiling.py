@@ -4,37 +4,50 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lendflow.functions.cleaning import is_blank
 
 
-def column_profile(table_name: str, df: DataFrame) -> DataFrame:
-    """Per column: rows, NULLs, blank texts, distinct non-NULL values and longest text.
+def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per (table, column): rows, NULLs, blank texts, distinct non-NULL values and longest text.
 
-    One pass computes every count; distinct counts are exact.
+    Columns of all tables are stacked into narrow (table, column, value)
+    rows, one stack per data type so values compare in their own type, then
+    counted per distinct value (map-side partial counts absorb frequent
+    values) and finally per column.  This avoids expanding every row once per
+    distinct count.
     """
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        text = isinstance(f.dataType, T.StringType)
-        aggs += [
-            F.count_if(c.isNull()).alias(f"n|{f.name}"),
-            (F.count_if(is_blank(c)) if text else F.lit(None).cast("bigint")).alias(f"b|{f.name}"),
-            F.count_distinct(c).alias(f"d|{f.name}"),
-            (F.max(F.length(c)) if text else F.lit(None).cast("int")).alias(f"l|{f.name}"),
-        ]
-    wide = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), F.col(f"`n|{f.name}`").cast("bigint").alias("nulls"),
-                 F.col(f"`b|{f.name}`").cast("bigint").alias("blanks"),
-                 F.col(f"`d|{f.name}`").cast("bigint").alias("distinct_values"),
-                 F.col(f"`l|{f.name}`").cast("int").alias("max_length"))
-        for f in df.schema.fields
-    ])
-    return wide.select(F.col("__rows").cast("bigint").alias("rows"), F.explode(rows).alias("p")).select(
-        F.lit(table_name).alias("table_name"), "p.column_name", "rows", "p.nulls", "p.blanks",
-        "p.distinct_values", "p.max_length")
+    by_type: dict[str, list[DataFrame]] = {}
+    for table_name, df in tables.items():
+        names_by_type: dict[str, list[str]] = {}
+        for f in df.schema.fields:
+            names_by_type.setdefault(f.dataType.simpleString(), []).append(f.name)
+        for dtype, names in names_by_type.items():
+            pairs = F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(f"`{n}`").alias("value")) for n in names])
+            by_type.setdefault(dtype, []).append(
+                df.select(F.lit(table_name).alias("table_name"), F.explode(pairs).alias("p"))
+                .select("table_name", "p.column_name", "p.value"))
+    frames = []
+    for dtype, stacks in by_type.items():
+        text = dtype == "string"
+        stacked = stacks[0]
+        for other in stacks[1:]:
+            stacked = stacked.unionByName(other)
+        values = stacked.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+        v = F.col("value")
+        frames.append(values.groupBy("table_name", "column_name").agg(
+            F.sum("n").alias("rows"),
+            F.sum(F.when(v.isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+            (F.sum(F.when(is_blank(v), F.col("n")).otherwise(0)) if text else F.lit(None)).cast("bigint").alias("blanks"),
+            F.count(v).alias("distinct_values"),
+            (F.max(F.length(v)) if text else F.lit(None)).cast("int").alias("max_length"),
+        ))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.select("table_name", "column_name",
+                      *[F.col(c).cast("bigint").alias(c) for c in ("rows", "nulls", "blanks", "distinct_values")],
+                      "max_length")
 
 
 def delivery_lateness(applications: DataFrame, late_hours: int = 48) -> DataFrame:

@@ -35,14 +35,6 @@ def fingerprint(spark: SparkSession, paths: list[str], salt: str = "") -> str:
     return h.hexdigest()[:16]
 
 
-def write_once(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet unless a completed copy exists; return the stored table."""
-    spark = df.sparkSession
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        df.write.mode(mode).parquet(path)
-    return spark.read.parquet(path)
-
-
 def publish_table(df: DataFrame, table: str, root: str) -> str:
     """Replace a catalog table's contents atomically.
 
