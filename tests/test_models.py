@@ -54,3 +54,17 @@ def test_null_and_unseen_values_still_score(spark, small_model):
 def test_threshold_at_half(spark):
     df = spark.createDataFrame([(0.4999,), (0.5,), (0.9,)], "prob double")
     assert [r[0] for r in df.select((F.col("prob") >= 0.5).cast("int")).collect()] == [0, 1, 1]
+
+
+def test_cross_validation_reports_every_fold(spark, sf001):
+    from lendflow.operators.metrics import cv_summary
+
+    data, numeric, categorical, _ = M.prepare(jobs.feature_mart(spark, sf001))
+    folds = jobs.stratified_folds(spark, sf001)
+    result = M.cross_validate(data, numeric, categorical, folds, maxIter=10)
+    rows = result.collect()
+    assert [r.fold for r in rows] == [1, 2, 3, 4, 5]
+    assert sum(r.rows for r in rows) == data.count()
+    assert all(r.auc > 0.70 for r in rows)
+    summary = cv_summary(result).first()
+    assert 0.70 < summary.mean_auc <= 1.0 and summary.std_auc >= 0.0
