@@ -8,7 +8,10 @@
 * credit history: floating-point noise removed from the account age.
 
 Each returns the cleaned rows (one per input row, repeats kept, extra input
-columns carried through) and the quarantined rows with what failed.
+columns carried through) with ``failed_columns``: the names of the columns
+whose non-NULL text did not parse (empty for clean rows).  Rows with failed
+columns are the quarantine; they are found after the cleaned rows are
+stored, so the parse is never repeated inside a filter.
 """
 
 from __future__ import annotations
@@ -28,37 +31,34 @@ FINANCIAL_VALUE_COLUMNS = (
 )
 
 
-def _quarantine(df: DataFrame, bad: dict) -> DataFrame:
-    """Rows with at least one failed column, with the failed column names."""
-    return df.withColumn("failed_columns", C.present_names(bad)).where(F.size("failed_columns") > 0)
+def _with_failures(df: DataFrame, failed: dict) -> DataFrame:
+    return df.withColumn("failed_columns", C.present_names(failed))
 
 
-def clean_demographics(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    bad = _quarantine(df, {"annual_income": C.whole_dollars_unparsed("annual_income")})
-    out = df.withColumn("annual_income", C.whole_dollars("annual_income"))
-    return standardize(out, "employment_type", EMPLOYMENT_TYPES), bad
+def clean_demographics(df: DataFrame) -> DataFrame:
+    out = _with_failures(df, {"annual_income": C.whole_dollars_unparsed("annual_income")})
+    out = out.withColumn("annual_income", C.whole_dollars("annual_income"))
+    return standardize(out, "employment_type", EMPLOYMENT_TYPES)
 
 
-def clean_financial_ratios(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    # Strip and trim each text once; the parse then reads the stripped text,
-    # which keeps the generated code small for fifteen columns.
+def clean_financial_ratios(df: DataFrame) -> DataFrame:
+    # Strip and trim each text once; the parse then reads the stripped text.
     texts = df.withColumns({f"__t_{c}": C.decimal_text(c) for c in FINANCIAL_VALUE_COLUMNS})
     values = texts.withColumns({f"__v_{c}": C.parse_decimal_text(F.col(f"__t_{c}")) for c in FINANCIAL_VALUE_COLUMNS})
-    unparsed = {c: ~C.missing_text(F.col(f"__t_{c}")) & F.col(f"__v_{c}").isNull() for c in FINANCIAL_VALUE_COLUMNS}
-    bad = _quarantine(values, unparsed).select(*df.columns, "failed_columns")
-    out = values.withColumns({c: F.col(f"__v_{c}") for c in FINANCIAL_VALUE_COLUMNS}).select(*df.columns)
-    return out, bad
+    failed = {c: ~C.missing_text(F.col(f"__t_{c}")) & F.col(f"__v_{c}").isNull() for c in FINANCIAL_VALUE_COLUMNS}
+    out = _with_failures(values, failed).withColumns({c: F.col(f"__v_{c}") for c in FINANCIAL_VALUE_COLUMNS})
+    return out.select(*df.columns, "failed_columns")
 
 
-def clean_loan_details(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    bad = _quarantine(df, {"loan_amount": C.whole_dollars_unparsed("loan_amount")})
-    out = df.withColumn("loan_amount", C.whole_dollars("loan_amount"))
-    return standardize(out, "loan_type", LOAN_TYPES), bad
+def clean_loan_details(df: DataFrame) -> DataFrame:
+    out = _with_failures(df, {"loan_amount": C.whole_dollars_unparsed("loan_amount")})
+    out = out.withColumn("loan_amount", C.whole_dollars("loan_amount"))
+    return standardize(out, "loan_type", LOAN_TYPES)
 
 
-def clean_credit_history(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+def clean_credit_history(df: DataFrame) -> DataFrame:
     out = df.withColumn("oldest_account_age_months", C.round_tenth_half_even("oldest_account_age_months"))
-    return out, df.limit(0).withColumn("failed_columns", F.array().cast("array<string>"))
+    return out.withColumn("failed_columns", F.array().cast("array<string>"))
 
 
 CLEANERS = {

@@ -88,20 +88,17 @@ class Warehouse:
         if not FEEDS_BY_NAME[feed].cleaned:
             return tagged
 
-        def build():
-            cleaned, bad = CLEANERS[feed](tagged)
-            self._stored(f"quarantine/clean_{feed}", lambda: bad.drop("__raw"))
-            return cleaned
-
-        return self._stored(f"clean/{feed}", build)
+        return self._stored(f"clean/{feed}", lambda: CLEANERS[feed](tagged)).drop("failed_columns")
 
     def cleaned(self, feed: str) -> DataFrame:
         """Cleaned rows of a feed (raw rows for feeds that need no cleaning)."""
         return self._cleaned_with_source(feed).drop("__raw")
 
     def clean_quarantine(self, feed: str) -> DataFrame:
+        """Raw rows whose amount text did not parse, with the failed column names."""
         self._cleaned_with_source(feed)
-        return self._stored(f"quarantine/clean_{feed}", None)
+        stored = self._tables[f"clean/{feed}"]
+        return stored.where(F.size("failed_columns") > 0).select("__raw.*", "failed_columns")
 
     # Staging ------------------------------------------------------------------
     def annotated(self, table: str) -> DataFrame:
