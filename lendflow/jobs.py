@@ -339,8 +339,10 @@ def write_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     from lendflow.sources import files
 
     cleaned = clean_demographics(spark, data_dir)
-    out = new_run_dir(spark, "demographics_csv")
+    out = f"{new_run_dir(spark, 'demographics_csv')}/csv"
     files.write_csv(cleaned, out)
+    # A rerun of the sink replaces its own output folder.
+    files.write_csv(cleaned, out, mode="overwrite")
     return files.read_csv(spark, out, cleaned.schema)
 
 
@@ -350,7 +352,7 @@ def export_mart_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     from lendflow.sources import files
 
     mart = feature_mart(spark, data_dir)
-    out = new_run_dir(spark, "mart_csv")
+    out = f"{new_run_dir(spark, 'mart_csv')}/csv"
     files.write_csv(mart, out)
     return files.read_csv(spark, out, mart.schema)
 
@@ -405,3 +407,17 @@ def daily_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         run = daily_load(wh, root, day).withColumn("run", F.lit(i + 1)).checkpoint(eager=True)
         out = run if out is None else out.unionByName(run)
     return out
+
+
+def cleaning_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows set aside while cleaning because an amount did not parse, with the failed columns."""
+    from lendflow.plans.feeds import FEEDS_BY_NAME
+
+    wh = _wh(spark, data_dir)
+    out = None
+    for feed in ("demographics", "financial_ratios", "loan_details", "credit_history"):
+        key = FEEDS_BY_NAME[feed].raw_key
+        q = wh.clean_quarantine(feed).select(F.lit(feed).alias("feed"), F.col(key).alias("customer_id"),
+                                             "received_at", "failed_columns")
+        out = q if out is None else out.unionByName(q)
+    return out

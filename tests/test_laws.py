@@ -62,3 +62,15 @@ def test_one_hot_positions_are_consistent(spark, sf001):
     dup = per_cat.groupBy("feature", "pos").count().where("count > 1").count()
     assert dup == 0
     assert oh.where(F.col("category").isNull() & F.col("position").isNotNull()).count() == 0
+
+
+def test_cleaning_quarantine_lists_unparsed_amounts(spark, sf001):
+    from lendflow.functions import cleaning as C
+    from lendflow.plans.feeds import read_feed
+
+    got = {r.feed: r["count"] for r in jobs.cleaning_quarantine(spark, sf001).groupBy("feed").count().collect()}
+    demo = read_feed(spark, sf001, "demographics")
+    assert got.get("demographics", 0) == demo.where(C.whole_dollars_unparsed("annual_income")).count()
+    loans = read_feed(spark, sf001, "loan_details")
+    assert got.get("loan_details", 0) == loans.where(C.whole_dollars_unparsed("loan_amount")).count()
+    assert "credit_history" not in got
