@@ -56,62 +56,77 @@ def category_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Staging --------------------------------------------------------------------
 def merge_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging customer table: one row per customer after all demographics deliveries."""
     return staging.staged_table(_wh(spark, data_dir), "customer")
 
 
 def merge_application(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging application table keyed by (customer, application) after all deliveries."""
     return staging.staged_table(_wh(spark, data_dir), "application")
 
 
 def merge_financial_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging financial profile: fixed-point amounts and ratios, one row per customer."""
     return staging.staged_table(_wh(spark, data_dir), "financial_profile")
 
 
 def merge_loan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging loan table: bucketed loan types and normalised channels, one loan per customer."""
     return staging.staged_table(_wh(spark, data_dir), "loan")
 
 
 def merge_credit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging credit profile, one row per customer."""
     return staging.staged_table(_wh(spark, data_dir), "credit_profile")
 
 
 def merge_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging geography: numbers read from text, one row per customer."""
     return staging.staged_table(_wh(spark, data_dir), "geography")
 
 
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct raw row the staging load rejects, with the first reason that applies."""
     return staging.quarantine(_wh(spark, data_dir))
 
 
 def check_not_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows whose staging key would be NULL, per staging table and key column."""
     return staging.null_keys(_wh(spark, data_dir))
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys repeated within one delivery, telling identical repeats from conflicting versions."""
     return staging.duplicate_keys(_wh(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child-feed customer keys whose rows arrived before the customer was staged."""
     return staging.orphan_keys(_wh(spark, data_dir))
 
 
 def check_id_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every customer key seen anywhere, which of the six feeds carry it."""
     return staging.id_alignment(_wh(spark, data_dir))
 
 
 def staging_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per staging table and delivery: rows received, keys inserted and updated, rows rejected."""
     return staging.change_log(_wh(spark, data_dir))
 
 
 def conform_staging_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per staging column and reason, staged values that break the declared type."""
     return staging.type_conformance(_wh(spark, data_dir))
 
 
 def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw feed: raw, distinct and keyed rows against staged and rejected rows."""
     return staging.row_reconciliation(_wh(spark, data_dir))
 
 
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the six staging upserts in order, publish each table atomically, return the audit."""
     return staging.load_staging(_wh(spark, data_dir))
 
 
@@ -142,38 +157,47 @@ def feature_mart_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model features of the mart with their role and Spark SQL type."""
     return analytics.manifest(feature_mart(spark, data_dir))
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, columns, classes, positives and feature counts of the labelled mart."""
     return analytics.summary(feature_mart(spark, data_dir))
 
 
 def customer_application_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applications, defaults and default rate per customer, with loan type and state."""
     return analytics.customer_summary(feature_mart(spark, data_dir))
 
 
 def default_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rate for every value of every text feature of the mart."""
     return analytics.segment_default_rates(feature_mart(spark, data_dir))
 
 
 def univariate_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC AUC of each numeric mart feature used alone as a default score."""
     return analytics.univariate_auc(feature_mart(spark, data_dir))
 
 
 def approx_binned_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-feature ROC AUC from equal-frequency bins, within a small error of the exact value."""
     return analytics.binned_auc(feature_mart(spark, data_dir))
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indicator position of every application's value of every text feature."""
     return analytics.one_hot_positions(feature_mart(spark, data_dir))
 
 
 def approx_income_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate income quartiles and 90th percentile per employment type."""
     return analytics.income_quantiles(merge_customer(spark, data_dir))
 
 
 def approx_distinct_customers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact applications and estimated distinct customers per state."""
     return analytics.customers_by_state(feature_mart(spark, data_dir))
 
 
