@@ -74,3 +74,16 @@ def test_cleaning_quarantine_lists_unparsed_amounts(spark, sf001):
     loans = read_feed(spark, sf001, "loan_details")
     assert got.get("loan_details", 0) == loans.where(C.whole_dollars_unparsed("loan_amount")).count()
     assert "credit_history" not in got
+
+
+def test_change_log_and_load_audit_agree_with_staged_tables(spark, sf001):
+    from lendflow.plans.feeds import FEEDS
+
+    inserted = {r.target: r.n for r in jobs.staging_change_log(spark, sf001).groupBy("target").agg(
+        F.sum("inserted").alias("n")).collect()}
+    audit = {r.target: r for r in jobs.load_staging(spark, sf001).collect()}
+    assert [audit[f.stage_table].step for f in FEEDS] == [1, 2, 3, 4, 5, 6]
+    for f in FEEDS:
+        staged = getattr(jobs, f"merge_{f.stage_table}")(spark, sf001).count()
+        assert inserted[f.stage_table] == staged == audit[f.stage_table].rows_inserted
+        assert spark.table(f"stg.{f.stage_table}").count() == staged
