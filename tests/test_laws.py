@@ -87,3 +87,13 @@ def test_change_log_and_load_audit_agree_with_staged_tables(spark, sf001):
         staged = getattr(jobs, f"merge_{f.stage_table}")(spark, sf001).count()
         assert inserted[f.stage_table] == staged == audit[f.stage_table].rows_inserted
         assert spark.table(f"stg.{f.stage_table}").count() == staged
+
+
+def test_layers_rerun_and_landing_counts(spark, sf001):
+    from lendflow.plans.feeds import FEEDS
+
+    first = sorted(jobs.create_layers(spark, sf001).collect())
+    assert first == sorted(jobs.create_layers(spark, sf001).collect()) and len(first) == 206
+    counts = {r.table_name: r.rows for r in jobs.load_landing(spark, sf001).collect()}
+    for f in FEEDS:
+        assert counts[f.landing_table] == jobs._wh(spark, sf001).raw(f.name).count()
