@@ -97,3 +97,16 @@ def test_layers_rerun_and_landing_counts(spark, sf001):
     counts = {r.table_name: r.rows for r in jobs.load_landing(spark, sf001).collect()}
     for f in FEEDS:
         assert counts[f.landing_table] == jobs._wh(spark, sf001).raw(f.name).count()
+
+
+def test_snapshot_diff_counts_new_keys(spark, sf001):
+    from lendflow.plans.feeds import FEEDS
+
+    wh = jobs._wh(spark, sf001)
+    t1, t2 = jobs.delivery_cutoffs(spark, sf001)
+    diff = jobs.staging_snapshot_diff(spark, sf001)
+    got = {(r.table_name, r.change): r["count"] for r in diff.groupBy("table_name", "change").count().collect()}
+    for f in FEEDS:
+        grown = wh.state(f.stage_table, as_of=t2).count() - wh.state(f.stage_table, as_of=t1).count()
+        assert got.get((f.stage_table, "inserted"), 0) == grown
+    assert diff.where((F.col("change") == "updated") & (F.size("changed_columns") == 0)).count() == 0
