@@ -110,3 +110,10 @@ def test_snapshot_diff_counts_new_keys(spark, sf001):
         grown = wh.state(f.stage_table, as_of=t2).count() - wh.state(f.stage_table, as_of=t1).count()
         assert got.get((f.stage_table, "inserted"), 0) == grown
     assert diff.where((F.col("change") == "updated") & (F.size("changed_columns") == 0)).count() == 0
+
+
+def test_feature_manifest_roles(spark, sf001):
+    rows = jobs.feature_manifest(spark, sf001).collect()
+    roles = [r.role for r in rows]
+    assert len(rows) == 60 and roles.count("categorical") == 11 and roles.count("numeric") == 49
+    assert {r.source_type for r in rows if r.role == "categorical"} == {"string"}
