@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from lendflow.llm.chat_format import format_conversations, learned_text, read_turns
 from lendflow.llm.decontamination import find_benchmark_text, is_contaminated
 from lendflow.llm.packing import pack
+from lendflow.llm.quality import judge_quality
+from lendflow.llm.secrets import find_secrets, listed
 from lendflow.llm.sharding import assign_shards
 from lendflow.llm.simhash import near_duplicates
 from lendflow.llm.substring_dedup import remove_repeated_windows
 from lendflow.llm.token_counts import count_tokens
+from lendflow.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
+TOXIC_FROM = 0.7
 SHARDS = [f"shard-{i:03}" for i in range(128)]
 
 
@@ -59,3 +64,45 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "kept.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), is_contaminated().alias("contaminated"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds secrets: counts and digests of the known shapes, and all spans."""
+    found = find_secrets(_table(spark, folder, "documents"))
+    known, random = F.col("secrets.known"), F.col("secrets.random")
+    count = lambda kind: F.size(F.filter(known, lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(known), 256).alias("base_sha256"),
+                        listed(F.concat(known, random)).alias("spans"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts and verdict of each document; texts labelled good are the trusted ones."""
+    return judge_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels").where("quality = 1"))
+
+
+def chat_digests(rows: DataFrame) -> DataFrame:
+    """Formatted conversations, described by what can be read back from them."""
+    talks = format_conversations(rows).withColumn("turns", read_turns(F.col("formatted"))).withColumn("learned", learned_text(F.col("segments")))
+    said = F.array_join(F.transform("turns", lambda x: F.concat(x["role"], F.lit("\n"), x["text"], F.lit("\n"))), "")
+    return talks.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"), "in_order")
+
+
+def _held_out(doc_id: Column) -> Column:
+    """A third of the documents is never learned from."""
+    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 3 == 1
+
+
+def fitted_toxicity(spark: SparkSession, folder: str, docs: DataFrame) -> ToxicityModel:
+    labels = _table(spark, folder, "labels")
+    return fit_toxicity(docs, labels.where(~_held_out(labels["doc_id"])))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document, learned from two thirds of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    scored = score_toxicity(docs, fitted_toxicity(spark, folder, docs))
+    return scored.select("kept.doc_id", _held_out(F.col("kept.doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"))
