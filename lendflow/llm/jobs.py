@@ -55,7 +55,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of each document."""
     groups = near_duplicates(_table(spark, folder, "documents"))
-    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+    return groups.select("kept.doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,12 +69,13 @@ def ratios(docs: DataFrame, trusted: DataFrame, trusted_texts: int = TRUSTED_TEX
     flagged = docs.select("doc_id", "text").join(F.broadcast(ids.withColumn("trusted", F.lit(1))), "doc_id", "left")
     counts = flagged.select("trusted", F.explode(grams(F.coalesce("text", F.lit("")))).alias("bucket")).groupBy("bucket").agg(
         F.count("trusted").alias("trusted"), F.count(F.lit(1)).alias("raw"))
-    good, raw = [1.0] * BUCKETS, [1.0] * BUCKETS
+    good, raw = [0] * BUCKETS, [0] * BUCKETS
     for bucket, a, b in counts.collect():
-        good[bucket] += a
-        raw[bucket] += b
-    shift = math.log(sum(raw) / sum(good))
-    return [round(math.log(a / b) + shift, 5) for a, b in zip(good, raw)]
+        good[bucket], raw[bucket] = a, b
+    total_good, total_raw = sum(good), sum(raw) + BUCKETS
+    shares = [(b + 1) / total_raw for b in raw]
+    # With few trusted texts the trusted shares stay close to the raw ones.
+    return [round(math.log((a + BUCKETS * share) / (total_good + BUCKETS) / share), 5) for a, share in zip(good, shares)]
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, least_ratio: float = LEAST_RATIO) -> DataFrame:

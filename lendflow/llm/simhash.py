@@ -36,14 +36,14 @@ def fingerprint(text: bytes, shingle_words: int = 4) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view(np.uint64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """`doc_id` and the 64-bit `fingerprint` (as a signed long) of every document; null and empty texts have 0."""
+def fingerprints(docs: DataFrame, shingle_words: int = 4, keep=("doc_id",)) -> DataFrame:
+    """`kept` and the 64-bit `fingerprint` (as a signed long) of every document; null and empty texts have 0."""
     def work(rows, data, offsets):
         raw = data.tobytes()
         texts = [raw[a:b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
         return (np.array([fingerprint(x, shingle_words) for x in texts], np.uint64).view(np.int64),)
 
-    return map_texts(docs, "fingerprint long", work).select("kept.doc_id", "fingerprint")
+    return map_texts(docs, "fingerprint long", work, keep)
 
 
 def segments(width: int = 64, count: int = SEGMENTS) -> list[tuple[int, int]]:
@@ -129,18 +129,32 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return buckets.mapInArrow(_bucket_links(max_bits), "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = MAX_BITS) -> DataFrame:
-    """`doc_id`, `fingerprint` and `component_id` of every document.
+def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = MAX_BITS, keep=("doc_id",)) -> DataFrame:
+    """`kept`, `fingerprint`, `component` and `component_id` of every document.
 
-    Documents whose fingerprints differ in at most `max_bits` bits are linked; component_id is the
-    smallest doc_id reachable over links (null if none there has an id).  Equal fingerprints meet
-    before the search, so a group of copies costs no more than one text.
+    Documents whose fingerprints differ in at most `max_bits` bits are linked; `component` is the
+    smallest fingerprint reachable over links and `component_id` the smallest doc_id (null if none there
+    has an id).  Equal fingerprints meet before the search, so a group of copies costs no more than one text.
     """
-    prints = cut_lineage(fingerprints(docs, shingle_words))
-    distinct = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
+    prints = cut_lineage(fingerprints(docs, shingle_words, keep))
+    distinct = cut_lineage(prints.groupBy("fingerprint").agg(F.min("kept.doc_id").alias("first")))
     groups = connected_components(near_links(distinct.select("fingerprint"), max_bits))
     named = distinct.join(groups, F.col("fingerprint") == F.col("node"), "left").withColumn(
         "component", F.coalesce("component", "fingerprint"))
     firsts = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    members = cut_lineage(named.select("fingerprint", "component").join(firsts, "component").select("fingerprint", "component_id"))
-    return prints.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    members = cut_lineage(named.select("fingerprint", "component").join(firsts, "component"))
+    return prints.join(members, "fingerprint").select("kept", "fingerprint", "component", "component_id")
+
+
+def one_of_each_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = MAX_BITS) -> DataFrame:
+    """The document with the smallest doc_id of each near-duplicate group; rows without an id come last.
+
+    Of rows that agree in id and text, one stays.  Rows are told apart by two hashes of both.
+    """
+    keys = [F.xxhash64("doc_id", "text"), F.xxhash64("text", F.lit(1), "doc_id")]
+    marked = docs.select("doc_id", "text", *[k.alias(f"key{i}") for i, k in enumerate(keys)])
+    groups = near_duplicates(marked, shingle_words, max_bits, ("doc_id", "key0", "key1"))
+    first = F.min(F.struct(F.col("kept.doc_id").isNull().alias("last"), F.col("kept").alias("kept"))).alias("first")
+    leaders = groups.groupBy("component").agg(first).select("first.kept.key0", "first.kept.key1")
+    whole = docs.select(F.struct("*").alias("row"), *[k.alias(f"key{i}") for i, k in enumerate(keys)])
+    return whole.join(leaders, ["key0", "key1"]).dropDuplicates(["key0", "key1"]).select("row.*")

@@ -7,6 +7,7 @@ corpus.  The restored words are then scored with weights learned from labelled t
 
 from __future__ import annotations
 
+import itertools
 import math
 from dataclasses import dataclass, field
 
@@ -74,18 +75,12 @@ class Restorer:
             return [(char * n, 0.0 if n == times else REPEATED) for n in (1, 2)]
         return [(char * times, 0.0)]
 
-    def decode(self, token: str) -> tuple[str, float]:
-        """The likeliest original and its log-probability; the last two characters are the state."""
-        runs: list[list] = []
-        for char in token:
-            if runs and runs[-1][0] == char:
-                runs[-1][1] += 1
-            else:
-                runs.append([char, 1])
+    def decode(self, lattice: list[list[tuple[str, float]]]) -> str:
+        """The likeliest path through parts and their log-probabilities; the last two characters are the state."""
         best = {(0, 0): (0.0, None)}  # the text is a chain of (before, part)
-        for char, times in [*runs, [" ", 1]]:
+        for options in [*lattice, [(" ", 0.0)]]:
             after: dict = {}
-            for part, cost in self._options(char, times):
+            for part, cost in options:
                 kinds = [int(CLASS_OF[min(ord(c), 128)]) for c in part]
                 for (a, b), (score, text) in best.items():
                     total = score + cost
@@ -95,24 +90,23 @@ class Restorer:
                     if (a, b) not in after or after[a, b][0] < total:
                         after[a, b] = (total, (text, part))
             best = after
-        score, chain = max(best.values(), key=lambda x: x[0])
+        chain = max(best.values(), key=lambda x: x[0])[1]
         parts = []
         while chain:
             chain, part = chain
             parts.append(part)
-        return "".join(reversed(parts)).strip(), float(score)
+        return "".join(reversed(parts)).strip()
 
     def word(self, token: str) -> str:
         if token not in self.known:
             if len(self.known) > 100_000:
                 self.known.clear()
-            self.known[token] = self.decode(token)[0]
+            self.known[token] = self.decode([self._options(char, len([*same])) for char, same in itertools.groupby(token)])
         return self.known[token]
 
     def spaced(self, letters: str) -> str:
-        """Single letters in a row: one word, if that is likelier than so many words."""
-        word, score = self.decode(letters)
-        return word if score > sum(self.decode(x)[1] for x in letters) else " ".join(letters)
+        """Letters that stood apart, with the likeliest of the spaces between them."""
+        return self.decode([[(x, 0.0), (f"{x} ", 0.0)] for x in letters])
 
     def words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all restored words of the texts, and the text that each belongs to."""

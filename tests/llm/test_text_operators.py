@@ -17,7 +17,7 @@ from lendflow.llm.components import connected_components
 from lendflow.llm.decontamination import find_benchmark_text, is_contaminated
 from lendflow.llm.packing import END_OF_DOCUMENT, Encoder, pack
 from lendflow.llm.sharding import assign_shards, slot_owners
-from lendflow.llm.simhash import near_duplicates
+from lendflow.llm.simhash import near_duplicates, one_of_each_group
 from lendflow.llm.substring_dedup import remove_repeated_windows
 from lendflow.llm.token_counts import count_tokens, read_vocabulary
 from tests.llm.rows import documents, prose
@@ -147,9 +147,12 @@ def test_groups_join_fingerprints_within_four_bits(spark, docs):
             group = [group[a] if x == group[b] else x for x in group]
     least = {g: min((rows[i][0] for i in range(len(rows)) if group[i] == g and rows[i][0] is not None), default=None) for g in group}
     expected = [(rows[i][0], prints[i], least[group[i]]) for i in range(len(rows))]
-    found = [(x.doc_id, x.fingerprint % 2**64, x.component_id) for x in near_duplicates(more).collect()]
+    found = [(x.kept.doc_id, x.fingerprint % 2**64, x.component_id) for x in near_duplicates(more).collect()]
     assert sorted(found, key=str) == sorted(expected, key=str) and links > 3
     assert near_duplicates(empty(docs)).count() == 0
+    stay = one_of_each_group(more).collect()
+    assert len(stay) == len(set(group))
+    assert sorted(x.doc_id for x in stay if x.doc_id is not None) == sorted(x for x in least.values() if x is not None)
 
 
 def test_components_of_chains_and_stars(spark):
