@@ -135,13 +135,14 @@ def binned_auc(mart: DataFrame, bins: int = 2048, relative_error: float = 1e-4)
     feats = numeric_features(mart)
     doubles = mart.select(LABEL, *[F.col(f).cast("double").alias(f) for f in feats])
     stacked = _stack(doubles, feats, "double", (LABEL,)).where(F.col("value").isNotNull())
+    # A feature without any value still needs one edge to cut at.
     probs = [i / bins for i in range(1, bins)]
     edges = dict(
         stacked.groupBy("feature")
         .agg(F.percentile_approx("value", probs, int(1 / relative_error)).alias("edges"))
         .collect()
     )
-    splits = [[float("-inf"), *sorted(set(edges.get(f) or [])), float("inf")] for f in feats]
+    splits = [[float("-inf"), *sorted(set(edges.get(f) or [0.0])), float("inf")] for f in feats]
     binned = Bucketizer(splitsArray=splits, inputCols=feats, outputCols=[f"__bin_{f}" for f in feats],
                         handleInvalid="keep").transform(doubles)
     bin_cols = binned.select(LABEL, *[F.when(F.col(f).isNotNull(), F.col(f"__bin_{f}")).alias(f) for f in feats])

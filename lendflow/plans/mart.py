@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendflow.plans.feeds import APPLICATION, CREDIT_PROFILE, CUSTOMER, FINANCIAL_PROFILE, GEOGRAPHY, LOAN
+from lendflow.session import work_root
 
 LABEL = "target_default_flag"
 ID_COLUMNS = ("customer_id", "application_id")
@@ -31,10 +32,14 @@ def build_mart(states: dict[str, DataFrame]) -> DataFrame:
     The five per-customer tables are joined among themselves first: they all
     have one row per customer, so their joins share one partitioning and no
     key is hot.  Only then do applications, where one placeholder customer
-    may hold a large share of rows, meet the combined customer row.
+    may hold a large share of rows, meet the combined customer row.  That row
+    is stored first: adaptive execution splits a hot key only in a join whose
+    two sides are both shuffled for it.
     """
     wide = states[CUSTOMER.stage_table]
     for feed in CUSTOMER_TABLES[1:]:
         wide = wide.join(states[feed.stage_table], "customer_id", "left")
+    work_root(wide.sparkSession)
+    wide = wide.checkpoint()
     apps = states[APPLICATION.stage_table].withColumn(LABEL, F.col("default_flag").cast("int"))
     return apps.join(wide, "customer_id", "inner").select(*mart_columns())

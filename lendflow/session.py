@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -58,8 +57,5 @@ def work_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the work root for one run of one job."""
-    path = f"{work_root(spark)}/{name}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The path of a fresh, unique folder under the work root for one run of one job."""
+    return f"{work_root(spark)}/{name}/{uuid.uuid4().hex}"

@@ -1,0 +1,56 @@
+"""Small hand-worked cases: deliveries cut across micro-batches, features without values, unseen categories, hot keys."""
+
+from datetime import datetime, timedelta
+
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
+
+from lendflow.operators.metrics import roc_auc
+from lendflow.plans import model as M
+from lendflow.plans.feeds import CUSTOMER, read_feed
+from lendflow.session import new_run_dir
+from lendflow.streaming import feeds as S
+
+DAY = datetime(2026, 3, 1, 6)
+
+
+def test_delivery_over_several_batches_keeps_its_conflicts(spark, data_root):
+    schema = read_feed(spark, f"{data_root}/sf0.001", "demographics").schema
+    blank = {f.name: None for f in schema.fields}
+    row = lambda key, age, day: tuple((blank | {"cust_id": key, "age": age, "received_at": DAY + timedelta(days=day)}).values())
+    root = new_run_dir(spark, "split_delivery")
+    # The second delivery comes as two files that disagree on customer 1 and agree on customer 2.
+    for number, rows in enumerate([[row(1, 30, 0), row(2, 40, 0)], [row(1, 31, 1), row(2, 41, 1)], [row(1, 32, 1), row(2, 41, 1)]]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/in/{number}")
+    for files in (1, 32):
+        S.merge_stream(spark, f"{root}/in", schema, CUSTOMER, f"{root}/log{files}", f"{root}/ckpt{files}", files_per_batch=files)
+        state = {x.customer_id: x.age for x in S.state_from_log(spark, f"{root}/log{files}", CUSTOMER).collect()}
+        assert state == {1: 30, 2: 41}
+
+
+def test_late_rows_are_judged_by_earlier_deliveries_only(spark, data_root):
+    schema = read_feed(spark, f"{data_root}/sf0.001", "application_metadata").schema
+    blank = {f.name: None for f in schema.fields}
+    row = lambda key, day, hours: tuple((blank | {
+        "customer_ref": 1, "application_id": key, "received_at": DAY + timedelta(days=day), "submitted_at": DAY + timedelta(hours=hours)}).values())
+    root = new_run_dir(spark, "late_rows")
+    # Both files are one delivery: the first one's newest row must not make the second one's late.
+    for number, rows in enumerate([[row(1, 0, 0)], [row(2, 9, 200)], [row(3, 9, 10)], [row(4, 10, 100), row(5, 10, 160)]]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/in/{number}")
+    for files in (1, 32):
+        S.hourly_stream(spark, f"{root}/in", schema, f"{root}/kept{files}", f"{root}/marks{files}", f"{root}/ckpt{files}", files_per_batch=files)
+        assert {x.application_id for x in spark.read.parquet(f"{root}/kept{files}").collect()} == {1, 2, 3, 5}
+
+
+def test_feature_without_values_keeps_its_row(spark):
+    rows = [("a", 1.0, 1), ("a", 0.0, 0), ("a", None, 1), ("b", None, 1), ("b", None, 0)]
+    found = {x.f: (x.rows, x.positives, x.auc) for x in roc_auc(spark.createDataFrame(rows, "f string, s double, y int"), ["f"], "s", "y").collect()}
+    assert found == {"a": (2, 1, 1.0), "b": (0, 0, None)}
+
+
+def test_unseen_and_null_categories_have_no_indicator(spark):
+    train = spark.createDataFrame([(c, float(i % 2)) for i, c in enumerate("aabbcc" * 5)], "c string, label double")
+    model = M.fit_logistic(train, [], ["c"])
+    scored = model.transform(spark.createDataFrame([("a",), ("never",), (None,)], "c string"))
+    vectors = [x[0] for x in scored.select(vector_to_array("features")).collect()]
+    assert vectors[0].count(1.0) == 1 and vectors[1] == vectors[2] == [0.0] * 3
