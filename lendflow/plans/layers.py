@@ -32,6 +32,13 @@ def layer_specs(landing: dict[str, T.StructType], staging: dict[str, T.StructTyp
     return rows
 
 
+def _declared(schema: T.StructType, keys: tuple[str, ...]) -> T.StructType:
+    """Nullable columns, which is all that Spark's Parquet tables can declare; key columns say so in a comment."""
+    return T.StructType([
+        T.StructField(f.name, f.dataType, True, {"comment": f"key {keys.index(f.name) + 1}, not null"} if f.name in keys else {})
+        for f in schema.fields])
+
+
 def create_layers(spark: SparkSession, root: str, landing: dict[str, T.StructType],
                   staging: dict[str, T.StructType], mart: T.StructType) -> DataFrame:
     """Create schemas ``landing``, ``stg`` and ``mart`` and their tables if absent; list every column."""
@@ -44,8 +51,7 @@ def create_layers(spark: SparkSession, root: str, landing: dict[str, T.StructTyp
         name = f"{layer}.{table}"
         if not spark.catalog.tableExists(name):
             spark.catalog.createTable(name, path=f"{root}/{layer}/{table}/v-initial", source="parquet",
-                                      schema=T.StructType([T.StructField(f.name, f.dataType, True)
-                                                           for f in schema.fields]))
+                                      schema=_declared(schema, keys[table] if layer == "stg" else ()))
     return spark.createDataFrame(
         layer_specs(landing, staging, mart, keys),
         "layer string, table_name string, column_name string, data_type string, nullable boolean, "
@@ -60,8 +66,8 @@ def load_landing(spark: SparkSession, root: str, tables: dict[str, DataFrame], s
         publish_table(df, f"{schema}.{table}", root)
     counts = None
     for table in tables:
-        c = spark.table(f"{schema}.{table}").groupBy(F.lit(table).alias("table_name")).agg(
-            F.count(F.lit(1)).cast("bigint").alias("rows"))
+        c = spark.table(f"{schema}.{table}").agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(table).alias("table_name"), F.col("rows").cast("bigint"))
         counts = c if counts is None else counts.unionByName(c)
     return counts
 

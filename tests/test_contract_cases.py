@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from lendflow.operators.metrics import roc_auc
 from lendflow.plans import model as M
 from lendflow.plans.feeds import CUSTOMER, read_feed
+from lendflow.plans.layers import create_layers, load_landing
 from lendflow.session import new_run_dir
+from lendflow.sources.files import read_csv, write_csv
 from lendflow.streaming import feeds as S
 
 DAY = datetime(2026, 3, 1, 6)
@@ -54,3 +56,21 @@ def test_unseen_and_null_categories_have_no_indicator(spark):
     scored = model.transform(spark.createDataFrame([("a",), ("never",), (None,)], "c string"))
     vectors = [x[0] for x in scored.select(vector_to_array("features")).collect()]
     assert vectors[0].count(1.0) == 1 and vectors[1] == vectors[2] == [0.0] * 3
+
+
+def test_padded_text_is_quoted_and_reads_back(spark):
+    rows = [(1, " a", DAY), (2, "b\t", DAY), (3, "", None), (4, None, DAY), (5, 'c "d", e\nf', DAY), (None, "plain", DAY)]
+    df = spark.createDataFrame(rows, "k int, text string, at timestamp").coalesce(2)
+    path = new_run_dir(spark, "padded_csv")
+    write_csv(df, path)
+    lines = "\n".join(x.value for x in spark.read.text(path).collect())
+    assert '1," a",' in lines and '2,"b\t",' in lines and '3,"",' in lines and "4,,2" in lines and ",plain,2" in lines
+    assert sorted(read_csv(spark, path, df.schema).collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_created_keys_are_marked_and_empty_tables_are_counted(spark):
+    name, root = f"customer_{abs(hash(DAY)) % 10**9}", new_run_dir(spark, "layers")
+    frame = spark.createDataFrame([], "customer_id bigint, age smallint")
+    create_layers(spark, root, {}, {"customer": frame.schema}, frame.schema)
+    assert {x.name: x.description for x in spark.catalog.listColumns("stg.customer")} == {"customer_id": "key 1, not null", "age": None}
+    assert [tuple(x) for x in load_landing(spark, root, {name: frame}).collect()] == [(name, 0)]
