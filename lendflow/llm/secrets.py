@@ -9,7 +9,6 @@ lengths so that at most a given share of the strings dismissed there are random
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, functions as F
