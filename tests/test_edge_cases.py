@@ -3,7 +3,6 @@
 from datetime import datetime, timedelta
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
 
 from lendflow.operators.metrics import roc_auc
 from lendflow.plans import model as M
