@@ -160,11 +160,12 @@ def row_reconciliation(wh: Warehouse) -> DataFrame:
         for k in f.raw_key_columns:
             keyed = keyed.where(F.col(k).isNotNull())
         tag = F.lit(f.name).alias("table_name")
-        counts = raw.groupBy(tag).agg(F.count(F.lit(1)).alias("raw_rows"))
-        distinct_rows = raw.distinct().groupBy(tag).agg(F.count(F.lit(1)).alias("distinct_rows"))
-        distinct_keys = keyed.select(*f.raw_key_columns).distinct().groupBy(tag).agg(
-            F.count(F.lit(1)).alias("distinct_keys"))
-        staged = wh.state(f.stage_table).groupBy(tag).agg(F.count(F.lit(1)).alias("staged_rows"))
+        # Ungrouped counts, so that an empty feed has its row too.
+        count = lambda df, name: df.agg(F.count(F.lit(1)).alias(name)).select(tag, name)
+        counts = count(raw, "raw_rows")
+        distinct_rows = count(raw.distinct(), "distinct_rows")
+        distinct_keys = count(keyed.select(*f.raw_key_columns).distinct(), "distinct_keys")
+        staged = count(wh.state(f.stage_table), "staged_rows")
         rejected = rejected_rows(wh, f.stage_table).select(tag, "rejected_rows")
         frames.append(
             counts.join(distinct_rows, "table_name", "left").join(distinct_keys, "table_name", "left")
