@@ -2,7 +2,8 @@
 
 Each statement reads the raw feed tables registered as views under their
 names.  The SQL texts live beside the code they check, in ``*.sql`` files
-named for what they compute.
+named for what they compute.  Those about staging tables and the mart follow
+one shared text that replays the deliveries.
 """
 
 from __future__ import annotations
@@ -18,6 +19,20 @@ _FILES = {
     "clean_financial_ratios": "plans/sql/financial_ratios_parsed.sql",
     "check_not_null_keys": "plans/sql/null_staging_keys.sql",
     "check_id_alignment": "plans/sql/customer_feed_presence.sql",
+    "delivery_lateness_report": "plans/sql/application_delivery_lateness.sql",
+    "column_quality_profile": "plans/sql/raw_column_profile.sql",
+    "read_csv_source": "sources/sql/demographics_csv_read_back.sql",
+    "read_jsonl_source": "sources/sql/financial_ratios_read_back.sql",
+    "convert_financial_ratios_jsonl": "sources/sql/financial_ratios_read_back.sql",
+    "read_xml_source": "sources/sql/geographic_data_read_back.sql",
+    "convert_geographic_xml": "sources/sql/geographic_data_read_back.sql",
+    "read_xlsx_workbooks": "sources/sql/loan_details_read_back.sql",
+    "stream_hourly_applications": "streaming/sql/hourly_on_time_applications.sql",
+}
+
+_REPLAY = "plans/sql/replayed_deliveries.sql"
+# Query name -> SQL file that continues the replay.
+_AFTER_REPLAY = {
     "merge_customer": "plans/sql/staged_customer.sql",
     "merge_application": "plans/sql/staged_application.sql",
     "merge_financial_profile": "plans/sql/staged_financial_profile.sql",
@@ -34,21 +49,14 @@ _FILES = {
     "default_rate_by_segment": "plans/sql/segment_default_rates.sql",
     "univariate_feature_auc": "plans/sql/single_feature_auc.sql",
     "dataset_summary": "plans/sql/training_table_summary.sql",
-    "delivery_lateness_report": "plans/sql/application_delivery_lateness.sql",
-    "column_quality_profile": "plans/sql/raw_column_profile.sql",
-    "read_csv_source": "sources/sql/demographics_csv_read_back.sql",
-    "read_jsonl_source": "sources/sql/financial_ratios_read_back.sql",
-    "convert_financial_ratios_jsonl": "sources/sql/financial_ratios_read_back.sql",
-    "read_xml_source": "sources/sql/geographic_data_read_back.sql",
-    "convert_geographic_xml": "sources/sql/geographic_data_read_back.sql",
-    "read_xlsx_workbooks": "sources/sql/loan_details_read_back.sql",
-    "stream_hourly_applications": "streaming/sql/hourly_on_time_applications.sql",
 }
 
 
 def _load() -> dict[str, str]:
     root = resources.files("lendflow")
-    return {name: (root / rel).read_text() for name, rel in _FILES.items()}
+    replay = (root / _REPLAY).read_text()
+    return {name: (root / rel).read_text() for name, rel in _FILES.items()} | {
+        name: replay + (root / rel).read_text() for name, rel in _AFTER_REPLAY.items()}
 
 
 ORACLE_SQL = _load()
