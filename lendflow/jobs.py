@@ -415,7 +415,7 @@ def daily_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily loads to the two-thirds cutoff day, rerun once (a restart), then to the last delivery day.
 
     Returns what each run applied; the rerun applies the same deliveries again
-    into the same folders, and the last run only the remaining ones.
+    into the same folders, and the last run reads only the remaining ones.
     """
     from lendflow.plans.daily import daily_load
     from lendflow.plans.feeds import FEEDS
@@ -428,7 +428,7 @@ def daily_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     last_day = max(wh.raw(f.name).agg(F.max("received_at")).first()[0] for f in FEEDS).strftime("%Y-%m-%d")
     out = None
     for i, day in enumerate([cutoff_day, cutoff_day, last_day]):
-        run = daily_load(wh, root, day).withColumn("run", F.lit(i + 1)).checkpoint(eager=True)
+        run = daily_load(spark, data_dir, root, day).withColumn("run", F.lit(i + 1)).checkpoint(eager=True)
         out = run if out is None else out.unionByName(run)
     return out
 

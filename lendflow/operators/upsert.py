@@ -40,20 +40,23 @@ def annotate_deliveries(
     """Mark every distinct input row with why it is rejected, if it is.
 
     ``staged`` holds the key and value columns, the delivery time, an
-    ``invalid`` reason (or NULL) and optionally ``row_col``, the source row
-    as a struct, whose distinct values define what "one row" means.
+    ``invalid`` reason (or NULL) and optionally the ``broken`` values as text and
+    ``row_col``, the source row as a struct, whose distinct values define what
+    "one row" means.
     ``parent`` (``parent_key``, ``since``) gives the time each parent key
     first existed; a row whose parent did not exist by its delivery time is
     an orphan.
 
-    Returns one row per distinct input row with the keys, values, time,
+    Returns one row per distinct input row with the keys, values, ``broken``, time,
     ``copies`` (input rows collapsed into it), ``is_orphan`` and ``reason``:
     the first of the input's reason, ``orphan`` and ``conflict`` that
     applies, or NULL when the row is accepted.
     """
     keys, values = list(keys), list(values)
-    ident = [row_col] if row_col else keys + values + [time_col, invalid_col]
-    carried = [c for c in keys + values + [time_col, invalid_col] if c not in ident]
+    if "broken" not in staged.columns:
+        staged = staged.withColumn("broken", F.lit(None).cast("string"))
+    columns = keys + values + [time_col, invalid_col, "broken"]
+    ident, carried = ([row_col], columns) if row_col else (columns, [])
     rows = staged.groupBy(*ident).agg(
         F.count(F.lit(1)).alias("copies"), *[F.any_value(c).alias(c) for c in carried]
     )
@@ -86,7 +89,7 @@ def annotate_deliveries(
         "reason", F.when(F.col("__lo") != F.col("__hi"), F.lit("conflict"))
     )
     rejected = rows.where(F.col("__pre").isNotNull()).withColumn("reason", F.col("__pre"))
-    out_cols = ([row_col] if row_col else []) + keys + values + [time_col, "copies", "is_orphan", "reason"]
+    out_cols = ([row_col] if row_col else []) + keys + values + ["broken", time_col, "copies", "is_orphan", "reason"]
     return checked.select(*out_cols).unionByName(rejected.select(*out_cols))
 
 
@@ -134,7 +137,7 @@ def delivery_changes(annotated: DataFrame, keys: Sequence[str], values: Sequence
     applied = accepted.groupBy(time_col).agg(F.count(F.lit(1)).alias("applied"))
     rejected = (
         annotated.where(F.col("reason").isNotNull())
-        .select(*keys, *values, time_col).distinct()
+        .select(*keys, *values, "broken", time_col).distinct()
         .groupBy(time_col).agg(F.count(F.lit(1)).alias("rejected"))
     )
     received = annotated.groupBy(time_col).agg(F.sum("copies").alias("rows_received"))

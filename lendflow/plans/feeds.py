@@ -269,7 +269,8 @@ def stage(feed: Feed, cleaned: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
 
     Adds ``received_at`` and ``invalid``: ``null_key`` when a key is NULL,
     ``type`` when any value breaks its declared type, else NULL.  Values that
-    break their type are NULL (the row is rejected anyway).
+    break their type are NULL (the row is rejected anyway); ``broken`` holds
+    them as text, so that rows which differ only there stay different.
     """
     breaks = [c.break_reason() for c in feed.columns]
     null_key = None
@@ -282,6 +283,9 @@ def stage(feed: Feed, cleaned: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
         *[c.staged_value() for c in feed.columns],
         F.col("received_at"),
         invalid.alias("invalid"),
+        F.when(F.coalesce(*breaks).isNotNull(), F.concat_ws("\n", *[
+            F.when(b.isNotNull(), F.concat(F.lit(f"{c.name}="), c.source_col().cast("string")))
+            for c, b in zip(feed.columns, breaks) if c.rule != "plain"])).alias("broken"),
     )
 
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendflow.plans.feeds import APPLICATION, CREDIT_PROFILE, CUSTOMER, FINANCIAL_PROFILE, GEOGRAPHY, LOAN
+from lendflow.operators.upsert import final_state
+from lendflow.plans.feeds import APPLICATION, CREDIT_PROFILE, CUSTOMER, FEEDS, FINANCIAL_PROFILE, GEOGRAPHY, LOAN
 from lendflow.session import work_root
 
 LABEL = "target_default_flag"
@@ -43,3 +44,11 @@ def build_mart(states: dict[str, DataFrame]) -> DataFrame:
     wide = wide.checkpoint()
     apps = states[APPLICATION.stage_table].withColumn(LABEL, F.col("default_flag").cast("int"))
     return apps.join(wide, "customer_id", "inner").select(*mart_columns())
+
+
+def refreshed(stored: DataFrame | None, touched: DataFrame, verdicts: dict[str, DataFrame]) -> DataFrame:
+    """The mart with the rows of ``touched`` customers rebuilt from the staging verdicts and all others as stored."""
+    states = {f.stage_table: final_state(verdicts[f.stage_table].join(touched, "customer_id", "left_semi"),
+                                         f.keys, f.value_columns) for f in FEEDS}
+    fresh = build_mart(states)
+    return fresh if stored is None else stored.join(touched, "customer_id", "left_anti").unionByName(fresh.select(*stored.columns))

@@ -74,7 +74,7 @@ def duplicate_keys(wh: Warehouse) -> DataFrame:
             keyed = keyed.where(F.col(k).isNotNull())
         frames.append(
             keyed.groupBy(*f.keys, "received_at")
-            .agg(F.sum("copies").alias("copies"), F.count_distinct(F.struct(*f.value_columns)).alias("versions"))
+            .agg(F.sum("copies").alias("copies"), F.count_distinct(F.struct(*f.value_columns, "broken")).alias("versions"))
             .where(F.col("copies") >= 2)
             .select(
                 F.lit(f.stage_table).alias("table_name"),
@@ -146,7 +146,7 @@ def rejected_rows(wh: Warehouse, table: str) -> DataFrame:
     f = FEEDS_BY_TABLE[table]
     return (
         wh.annotated(table).where(F.col("reason").isNotNull())
-        .select(*f.keys, *f.value_columns, "received_at").distinct()
+        .select(*f.keys, *f.value_columns, "broken", "received_at").distinct()
         .groupBy(F.lit(f.stage_table).alias("target")).agg(F.count(F.lit(1)).alias("rejected_rows"))
     )
 

@@ -4,11 +4,15 @@
 shared work folder (``spark.checkpoint.dir``): cleaned feeds, per-row staging
 verdicts, staging states and the feature mart.  Stored layers cut lineage,
 survive lost executors and are reused by every report that reads them.  The
-folder name is a digest of the inputs, so changed inputs get new layers.
+folder name is a digest of the inputs, so changed inputs get new layers; a
+cleaned feed depends on that feed alone, and its verdicts on it and the
+customers.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,16 +20,15 @@ from lendflow import __version__
 from lendflow.operators.upsert import annotate_deliveries, final_state, first_accepted
 from lendflow.plans.cleaning import CLEANERS
 from lendflow.plans.feeds import FEEDS, FEEDS_BY_NAME, FEEDS_BY_TABLE, read_feed, stage
-from lendflow.plans.mart import build_mart
+from lendflow.plans.mart import build_mart, refreshed
 from lendflow.session import work_root
-from lendflow.sources.storage import fingerprint, path_exists
+from lendflow.sources.storage import fingerprint, stored_once
 
 _OPEN: dict[tuple[str, str], "Warehouse"] = {}
 
 
 def _code_digest() -> str:
     """Digest of this package's source, so layers built by other code are never reused."""
-    import hashlib
     from importlib import resources
 
     h = hashlib.sha256(__version__.encode())
@@ -51,30 +54,28 @@ _CODE = _code_digest()
 class Warehouse:
     """Layers derived from the raw feeds in ``data_dir``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
-        if root is None:
-            paths = [f"{self.data_dir}/{f.name}.parquet" for f in FEEDS]
-            root = f"{work_root(spark)}/warehouse/{fingerprint(spark, paths, _CODE)}"
-        self.root = root
+        self._inputs = {f.name: fingerprint(spark, f"{self.data_dir}/{f.name}.parquet") for f in FEEDS}
+        self.root = self._folder(*self._inputs)
         self._tables: dict[str, DataFrame] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> "Warehouse":
-        """The warehouse of ``data_dir`` for this application, built at most once."""
-        key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-        if key not in _OPEN:
-            _OPEN[key] = cls(spark, data_dir)
-        return _OPEN[key]
-
-    def _stored(self, rel: str, build) -> DataFrame:
-        """The layer stored at ``rel``, built (by calling ``build``) only if absent."""
+        """The warehouse of ``data_dir`` as its files are now; its layers are built at most once."""
+        current = cls(spark, data_dir)
+        return _OPEN.setdefault((spark.sparkContext.applicationId, current.root), current)
+
+    def _folder(self, *feeds: str) -> str:
+        """Where layers that depend on these feeds are stored."""
+        inputs = "".join(self._inputs[f] for f in sorted(set(feeds)))
+        return f"{work_root(self.spark)}/warehouse/{hashlib.sha256((_CODE + inputs).encode()).hexdigest()[:16]}"
+
+    def _stored(self, rel: str, build, feeds: tuple[str, ...] = ()) -> DataFrame:
+        """The layer stored at ``rel``, built (by calling ``build``) only if absent; it depends on ``feeds`` or, if none, on all."""
         if rel not in self._tables:
-            path = f"{self.root}/{rel}"
-            if not path_exists(self.spark, f"{path}/_SUCCESS"):
-                build().write.mode("overwrite").parquet(path)
-            self._tables[rel] = self.spark.read.parquet(path)
+            self._tables[rel] = stored_once(self.spark, f"{self._folder(*feeds) if feeds else self.root}/{rel}", build)
         return self._tables[rel]
 
     # Raw and cleaned feeds -------------------------------------------------
@@ -88,7 +89,7 @@ class Warehouse:
         if not FEEDS_BY_NAME[feed].cleaned:
             return tagged
 
-        return self._stored(f"clean/{feed}", lambda: CLEANERS[feed](tagged)).drop("failed_columns")
+        return self._stored(f"clean/{feed}", lambda: CLEANERS[feed](tagged), (feed,)).drop("failed_columns")
 
     def cleaned(self, feed: str) -> DataFrame:
         """Cleaned rows of a feed (raw rows for feeds that need no cleaning)."""
@@ -110,11 +111,12 @@ class Warehouse:
             parent = self.customer_since() if feed.parent else None
             return annotate_deliveries(staged, feed.keys, feed.value_columns, parent=parent)
 
-        return self._stored(f"verdicts/{table}", build)
+        return self._stored(f"verdicts/{table}", build, (feed.name, "demographics"))
 
     def customer_since(self) -> DataFrame:
         """(customer_id, since): when each customer first had a staged state."""
-        return self._stored("customer_since", lambda: first_accepted(self.annotated("customer"), "customer_id"))
+        return self._stored("customer_since", lambda: first_accepted(self.annotated("customer"), "customer_id"),
+                            ("demographics",))
 
     def state(self, table: str, as_of=None) -> DataFrame:
         """The staging table after all deliveries (or those received by ``as_of``)."""
@@ -125,7 +127,7 @@ class Warehouse:
 
         if as_of is not None:
             return build()
-        return self._stored(f"stg/{table}", build)
+        return self._stored(f"stg/{table}", build, (feed.name, "demographics"))
 
     def states(self, as_of=None) -> dict[str, DataFrame]:
         return {f.stage_table: self.state(f.stage_table, as_of) for f in FEEDS}
@@ -161,10 +163,5 @@ def refresh_mart(wh: Warehouse, stored: DataFrame, after, until) -> DataFrame:
     are taken, and their mart rows replace the stored ones; every other row
     is kept as stored.
     """
-    touched = touched_customers(wh, after, until)
-    states = {}
-    for f in FEEDS:
-        narrowed = wh.annotated(f.stage_table).join(touched, "customer_id", "left_semi")
-        states[f.stage_table] = final_state(narrowed, f.keys, f.value_columns, as_of=until)
-    fresh = build_mart(states)
-    return stored.join(touched, "customer_id", "left_anti").unionByName(fresh.select(*stored.columns))
+    verdicts = {f.stage_table: wh.annotated(f.stage_table).where(F.col("received_at") <= until) for f in FEEDS}
+    return refreshed(stored, touched_customers(wh, after, until), verdicts)

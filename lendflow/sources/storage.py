@@ -7,6 +7,7 @@ disk, HDFS or an object store.
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,16 +24,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def fingerprint(spark: SparkSession, paths: list[str], salt: str = "") -> str:
-    """A short digest of the paths, their sizes and modification times."""
-    h = hashlib.sha256(salt.encode())
-    for path in paths:
-        p, fs = _fs(spark, path)
-        h.update(path.encode())
-        if fs.exists(p):
-            h.update(str(fs.getContentSummary(p).getLength()).encode())
-            h.update(str(fs.getFileStatus(p).getModificationTime()).encode())
-    return h.hexdigest()[:16]
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A short digest of the names, sizes and modification times of a table's files."""
+    p, fs = _fs(spark, path)
+    # One call lists all files as text; reading a file must not change the digest.
+    files = spark.sparkContext._jvm.org.apache.commons.lang3.ArrayUtils.toString(fs.listStatus(p)) if fs.exists(p) else ""
+    return hashlib.sha256((path + re.sub(r"access_time=\d+", "", files)).encode()).hexdigest()[:16]
+
+
+def stored_once(spark: SparkSession, path: str, build) -> DataFrame:
+    """The table stored under ``path``, built (by calling ``build``) if no complete version of it exists.
+
+    Every build writes a version folder of its own, so sessions that build the
+    same table at once don't disturb each other.
+    """
+    def complete() -> list[str]:
+        p, fs = _fs(spark, f"{path}/v-*/_SUCCESS")
+        return sorted(x.getPath().getParent().toString() for x in fs.globStatus(p) or [])
+
+    if not complete():
+        build().write.parquet(f"{path}/v-{uuid.uuid4().hex}")
+    return spark.read.parquet(complete()[0])
 
 
 def publish_table(df: DataFrame, table: str, root: str) -> str:
