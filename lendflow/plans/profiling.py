@@ -45,9 +45,14 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    return out.select("table_name", "column_name",
-                      *[F.col(c).cast("bigint").alias(c) for c in ("rows", "nulls", "blanks", "distinct_values")],
-                      "max_length")
+    # Columns of an empty table have their row too.
+    columns = next(iter(tables.values())).sparkSession.createDataFrame(
+        [(t, f.name, 0 if f.dataType.simpleString() == "string" else None) for t, df in tables.items() for f in df.schema.fields],
+        "table_name string, column_name string, no_blanks bigint")
+    return columns.join(out, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "nulls")],
+        F.coalesce("blanks", "no_blanks").alias("blanks"), F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
+        "max_length")
 
 
 def delivery_lateness(applications: DataFrame, late_hours: int = 48) -> DataFrame:
