@@ -3,9 +3,9 @@
 A value's match key (lowercased, spaces, '-' and '_' removed) is looked up
 among short codes first; otherwise the best partial-ratio category wins if
 its score passes the threshold.  Scores are computed once per distinct key,
-not once per row, and the small key table is joined back by broadcast when
-its measured size allows; beyond that bound the score is evaluated per row
-so that no shuffle on a handful of hot keys can occur.
+not once per row, and stored.  Spark knows the stored table's size, so it
+broadcasts the scores while they are small and otherwise shuffles both sides,
+splitting hot keys.
 """
 
 from __future__ import annotations
@@ -18,11 +18,7 @@ from pyspark.sql import functions as F
 
 from lendflow.functions.cleaning import match_key
 from lendflow.functions.fuzzy import best_category
-from lendflow.session import work_root
-
-# Largest number of distinct match keys joined back by broadcast (a key row
-# is a short string and a double, so this stays well under 100 MB).
-BROADCAST_KEY_LIMIT = 1_000_000
+from lendflow.session import new_run_dir
 
 
 @dataclass(frozen=True)
@@ -87,22 +83,16 @@ def resolve(key: Column, best_cat: Column, best_score: Column, vocab: Vocabulary
     )
 
 
-def standardize(df: DataFrame, column: str, vocab: Vocabulary, key_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+def standardize(df: DataFrame, column: str, vocab: Vocabulary) -> DataFrame:
     """Replace ``column`` with its standard category (or NULL)."""
     key_name = f"__{column}_key"
     keyed = df.withColumn(key_name, match_key(column))
     key = F.col(key_name)
     distinct_keys = keyed.select(key).where(vocab.needs_score(key)).distinct()
-    work_root(df.sparkSession)
-    scores = key_scores(distinct_keys, key_name, vocab).checkpoint(eager=True)
-    if scores.count() <= key_limit:
-        joined = keyed.join(F.broadcast(scores), key_name, "left")
-        best_cat, best_score = F.col("best_category"), F.col("best_score")
-    else:
-        best = best_category(key, vocab.categories)
-        joined = keyed.withColumn("best_category", F.when(vocab.needs_score(key), best["best_category"])) \
-                      .withColumn("best_score", F.when(vocab.needs_score(key), best["best_score"]))
-        best_cat, best_score = F.col("best_category"), F.col("best_score")
+    store = new_run_dir(df.sparkSession, "category_scores")
+    key_scores(distinct_keys, key_name, vocab).write.parquet(store)
+    joined = keyed.join(df.sparkSession.read.parquet(store), key_name, "left")
+    best_cat, best_score = F.col("best_category"), F.col("best_score")
     return joined.withColumn(column, resolve(key, best_cat, best_score, vocab)).select(*df.columns)
 
 
