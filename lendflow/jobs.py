@@ -8,16 +8,21 @@ and stored under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendflow.operators import ranking
-from lendflow.plans import analytics, staging
+from lendflow.plans import analytics, history, monitoring, staging
 from lendflow.plans.cleaning import category_audit
 from lendflow.plans.feeds import RAW_COLUMNS
 from lendflow.plans.mart import LABEL
 from lendflow.plans.warehouse import Warehouse
 
+# Applications that arrived up to this moment are the baseline for drift and the training rows of the backtest.
+BASELINE_UNTIL = datetime(2026, 5, 1, tzinfo=timezone.utc)
+
 
 def _wh(spark: SparkSession, data_dir: str) -> Warehouse:
     return Warehouse.open(spark, data_dir)
@@ -201,6 +206,28 @@ def approx_distinct_customers_by_state(spark: SparkSession, data_dir: str) -> Da
     return analytics.customers_by_state(feature_mart(spark, data_dir))
 
 
+# History and monitoring --------------------------------------------------------
+def customer_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every past state of each customer's profile with its period of validity."""
+    return history.profile_history(_wh(spark, data_dir).verdicts())
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart's features as they were known when each application arrived, with the latest label."""
+    wh = _wh(spark, data_dir)
+    return wh._stored("mart/features_on_arrival", lambda: history.features_on_arrival(wh.verdicts()))
+
+
+def application_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each application with the number of other applications its customer sent in the week and month before."""
+    return monitoring.application_velocity(_wh(spark, data_dir).raw("application_metadata"))
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model feature has shifted between earlier and later applications."""
+    return monitoring.feature_drift(point_in_time_features(spark, data_dir), BASELINE_UNTIL)
+
+
 def _labelled(spark, data_dir):
     return feature_mart(spark, data_dir).where(F.col(LABEL).isNotNull())
 
@@ -313,6 +340,14 @@ def confusion_matrix_in_sample(spark: SparkSession, data_dir: str) -> DataFrame:
         "actual", "predicted", F.coalesce("count", F.lit(0)).cast("bigint").alias("rows"))
 
 
+def out_of_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly ROC AUC on later applications of a default model trained on earlier ones."""
+    from lendflow.plans import model as M
+
+    return _wh(spark, data_dir)._stored(
+        "models/backtest", lambda: M.backtest(point_in_time_features(spark, data_dir), BASELINE_UNTIL))
+
+
 def logistic_baseline_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression on a stratified 80/20 split with one-hot categories; test ROC AUC."""
     from lendflow.operators.metrics import roc_auc

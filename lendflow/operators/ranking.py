@@ -18,9 +18,11 @@ from lendflow.session import work_root
 
 
 def running_totals(df: DataFrame, groups: Sequence[str], order: Sequence[str], values: Sequence[str],
-                   ranges: int | None = None) -> DataFrame:
+                   ranges: int | None = None, latest: Sequence[str] = ()) -> DataFrame:
     """Add ``<value>_before``: the sum of ``value`` over earlier rows of the same group.
 
+    For columns in ``latest`` it is their maximum over earlier rows instead, NULL if there is none.
+
     ``order`` must order rows of a group totally (ties would make "earlier"
     ambiguous).  ``ranges`` is the number of range slices (defaults to the
     shuffle partition count).
@@ -33,17 +35,21 @@ def running_totals(df: DataFrame, groups: Sequence[str], order: Sequence[str], v
     sliced = df.repartitionByRange(n, *groups, *order).withColumn("__range", F.spark_partition_id()) \
         .checkpoint(eager=True)
     local = Window.partitionBy(*groups, "__range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    with_local = sliced.withColumns({f"__{v}_local": F.coalesce(F.sum(v).over(local), F.lit(0)) for v in values})
-    totals = sliced.groupBy(*groups, "__range").agg(*[F.sum(v).alias(f"__{v}_range") for v in values])
+    with_local = sliced.withColumns({f"__{v}_local": F.coalesce(F.sum(v).over(local), F.lit(0)) for v in values}
+                                    | {f"__{v}_local": F.max(v).over(local) for v in latest})
+    totals = sliced.groupBy(*groups, "__range").agg(*[F.sum(v).alias(f"__{v}_range") for v in values],
+                                                    *[F.max(v).alias(f"__{v}_range") for v in latest])
     earlier = Window.partitionBy(*groups).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *groups, "__range",
         *[F.coalesce(F.sum(f"__{v}_range").over(earlier), F.lit(0)).alias(f"__{v}_offset") for v in values],
+        *[F.max(f"__{v}_range").over(earlier).alias(f"__{v}_offset") for v in latest],
     )
     out = with_local.join(offsets, groups + ["__range"], "left")
     return out.select(
         *df.columns,
         *[(F.col(f"__{v}_local") + F.col(f"__{v}_offset")).alias(f"{v}_before") for v in values],
+        *[F.greatest(f"__{v}_local", f"__{v}_offset").alias(f"{v}_before") for v in latest],
     )
 
 

@@ -20,6 +20,7 @@ _FILES = {
     "check_not_null_keys": "plans/sql/null_staging_keys.sql",
     "check_id_alignment": "plans/sql/customer_feed_presence.sql",
     "delivery_lateness_report": "plans/sql/application_delivery_lateness.sql",
+    "application_velocity": "plans/sql/application_velocity.sql",
     "column_quality_profile": "plans/sql/raw_column_profile.sql",
     "read_csv_source": "sources/sql/demographics_csv_read_back.sql",
     "read_jsonl_source": "sources/sql/financial_ratios_read_back.sql",
@@ -45,6 +46,8 @@ _AFTER_REPLAY = {
     "staging_change_log": "plans/sql/staging_changes_per_delivery.sql",
     "reconcile_row_counts": "plans/sql/feed_row_reconciliation.sql",
     "feature_mart": "plans/sql/loan_default_features.sql",
+    "customer_profile_history": "plans/sql/customer_profile_periods.sql",
+    "point_in_time_features": "plans/sql/features_on_arrival.sql",
     "customer_application_summary": "plans/sql/customer_default_summary.sql",
     "default_rate_by_segment": "plans/sql/segment_default_rates.sql",
     "univariate_feature_auc": "plans/sql/single_feature_auc.sql",

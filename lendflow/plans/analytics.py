@@ -87,7 +87,8 @@ def customer_summary(mart: DataFrame) -> DataFrame:
     )
 
 
-def _stack(mart: DataFrame, columns: list[str], value_type: str, keep: tuple[str, ...]) -> DataFrame:
+def stack_columns(mart: DataFrame, columns: list[str], value_type: str, keep: tuple[str, ...]) -> DataFrame:
+    """One narrow (feature, value) row per row and column, values cast to one type."""
     pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast(value_type).alias("value"))
                       for c in columns])
     return mart.select(*keep, F.explode(pairs).alias("__p")).select(*keep, "__p.feature", "__p.value")
@@ -95,7 +96,7 @@ def _stack(mart: DataFrame, columns: list[str], value_type: str, keep: tuple[str
 
 def segment_default_rates(mart: DataFrame) -> DataFrame:
     """Applications, defaults and default rate for every value of every text feature."""
-    stacked = _stack(mart, categorical_features(mart), "string", (LABEL,))
+    stacked = stack_columns(mart, categorical_features(mart), "string", (LABEL,))
     return stacked.groupBy("feature", "value").agg(
         F.count(F.lit(1)).cast("bigint").alias("applications"),
         F.count_if(F.col(LABEL) == 1).cast("bigint").alias("defaults"),
@@ -114,7 +115,7 @@ def univariate_auc(mart: DataFrame) -> DataFrame:
     frames = []
     for cols, vtype in ((decimals, "decimal(38,6)"), (others, "double")):
         if cols:
-            stacked = _stack(mart, cols, vtype, (LABEL,))
+            stacked = stack_columns(mart, cols, vtype, (LABEL,))
             frames.append(roc_auc(stacked, ["feature"], "value", LABEL))
     out = frames[0]
     for f in frames[1:]:
@@ -134,7 +135,7 @@ def binned_auc(mart: DataFrame, bins: int = 2048, relative_error: float = 1e-4)
 
     feats = numeric_features(mart)
     doubles = mart.select(LABEL, *[F.col(f).cast("double").alias(f) for f in feats])
-    stacked = _stack(doubles, feats, "double", (LABEL,)).where(F.col("value").isNotNull())
+    stacked = stack_columns(doubles, feats, "double", (LABEL,)).where(F.col("value").isNotNull())
     # A feature without any value still needs one edge to cut at.
     probs = [i / bins for i in range(1, bins)]
     edges = dict(
@@ -146,7 +147,7 @@ def binned_auc(mart: DataFrame, bins: int = 2048, relative_error: float = 1e-4)
     binned = Bucketizer(splitsArray=splits, inputCols=feats, outputCols=[f"__bin_{f}" for f in feats],
                         handleInvalid="keep").transform(doubles)
     bin_cols = binned.select(LABEL, *[F.when(F.col(f).isNotNull(), F.col(f"__bin_{f}")).alias(f) for f in feats])
-    return roc_auc(_stack(bin_cols, feats, "double", (LABEL,)), ["feature"], "value", LABEL)
+    return roc_auc(stack_columns(bin_cols, feats, "double", (LABEL,)), ["feature"], "value", LABEL)
 
 
 def one_hot_positions(mart: DataFrame) -> DataFrame:
@@ -156,7 +157,7 @@ def one_hot_positions(mart: DataFrame) -> DataFrame:
     values; a NULL value has no position (an all-zero indicator).
     """
     feats = categorical_features(mart)
-    stacked = _stack(mart, feats, "string", ID_COLUMNS)
+    stacked = stack_columns(mart, feats, "string", ID_COLUMNS)
     cats = stacked.where(F.col("value").isNotNull()).select("feature", "value").distinct() \
         .withColumn("__one", F.lit(1))
     ranked = running_totals(cats, ["feature"], ["value"], ["__one"])

@@ -113,6 +113,10 @@ class Warehouse:
 
         return self._stored(f"verdicts/{table}", build, (feed.name, "demographics"))
 
+    def verdicts(self) -> dict[str, DataFrame]:
+        """The judged staging rows of all six tables."""
+        return {f.stage_table: self.annotated(f.stage_table) for f in FEEDS}
+
     def customer_since(self) -> DataFrame:
         """(customer_id, since): when each customer first had a staged state."""
         return self._stored("customer_since", lambda: first_accepted(self.annotated("customer"), "customer_id"),
