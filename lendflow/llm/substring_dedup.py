@@ -5,8 +5,9 @@ Equal windows have equal minimisers, so only runs of one minimiser have to meet:
 
 1. Runs travel as hashes first.  Minimisers that only one document has drop out; that is most text.
 2. Where the same run recurs, all its windows belong to the smallest document that has it.
-3. Different runs with one minimiser can still share windows.  One copy of each travels as a packed
-   string of its words to the minimiser's bucket, where sorting the windows shows which recur.
+3. Different runs with one minimiser can still share windows.  From the smallest document that has a
+   run, every place of it travels as a packed string of its words to the minimiser's bucket, where
+   sorting the windows shows which recur.
 """
 
 from __future__ import annotations
@@ -135,13 +136,13 @@ def remove_repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, gram: i
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min("run").alias("one"), F.max("run").alias("other"),
     ).where("low < high").select("minimiser", (F.col("one") != F.col("other")).alias("mixed")))
     shared_runs = cut_lineage(runs.join(shared, "minimiser"))
-    owners = cut_lineage(shared_runs.groupBy("minimiser", "run", "mixed").agg(
-        F.min(F.struct("doc_id", "text_hash", "start", "windows")).alias("first")))
+    owners = cut_lineage(shared_runs.groupBy("minimiser", "run", "mixed").agg(F.min("doc_id").alias("owner")))
 
-    copies = shared_runs.join(owners.select("minimiser", "run", F.col("first.doc_id").alias("owner")), ["minimiser", "run"]).where(
+    copies = shared_runs.join(owners.select("minimiser", "run", "owner"), ["minimiser", "run"]).where(
         "doc_id > owner").select("doc_id", "text_hash", "start", "windows")
-    to_pack = owners.where("mixed").groupBy("first.doc_id", "first.text_hash").agg(
-        F.collect_list(F.struct("minimiser", F.col("first.start").alias("start"), F.col("first.windows").alias("windows"))).alias("runs"))
+    owned = owners.where("mixed").select("minimiser", "run", F.col("owner").alias("doc_id"))
+    to_pack = shared_runs.where("mixed").join(owned, ["minimiser", "run", "doc_id"]).groupBy("doc_id", "text_hash").agg(
+        F.collect_set(F.struct("minimiser", "start", "windows")).alias("runs"))
     packed = texts.join(to_pack, ["doc_id", "text_hash"]).select("doc_id", "text_hash", "text", "runs")
     windows = (packed.mapInArrow(_packed(window), "minimiser long, doc_id long, text_hash long, start long, words binary")
                .repartition("minimiser").mapInArrow(_unpacked(window), "minimiser long, window binary, doc_id long, text_hash long, start long")

@@ -59,24 +59,37 @@ def test_equal_keys_share_a_shard(docs):
         assert seen.setdefault((row.doc_id, row.text), row.placement) == row.placement
 
 
-def test_removed_words_are_those_in_windows_of_earlier_documents(docs):
+def check_removed_words(docs, rows):
     first = {}
-    for doc_id, text in documents():
+    for doc_id, text in rows:
         words = SPACES.findall(text or "")
         for i in range(len(words) - 49) if doc_id is not None else ():
             window = tuple(words[i : i + 50])
             first[window] = min(doc_id, first.get(window, doc_id))
     expected = []
-    for doc_id, text in documents():
+    for doc_id, text in rows:
         words = SPACES.findall(text or "")
         gone = {j for i in range(len(words) - 49) if doc_id is not None and first[tuple(words[i : i + 50])] < doc_id for j in range(i, i + 50)}
         expected.append((doc_id, len(words), len(gone), " ".join(w for i, w in enumerate(words) if i not in gone)))
     found = [tuple(x) for x in remove_repeated_windows(docs).collect()]
     assert sorted(found, key=str) == sorted(expected, key=str)
+    return expected
+
+
+def test_removed_words_are_those_in_windows_of_earlier_documents(docs):
+    expected = check_removed_words(docs, documents())
     assert sum(x[2] > 0 for x in expected) >= 7
     assert remove_repeated_windows(empty(docs)).count() == 0
 
 
+def test_every_repetition_of_a_partly_quoted_block_loses_the_quoted_words(spark):
+    block = prose(60, 200)
+    quote = " ".join(block.split()[60:125])
+    rows = [(1, f"{prose(61, 30)} {quote} {prose(62, 30)}"), (2, f"{block} {prose(63, 20)} {block}"), (2, f"{prose(64, 10)} {block}")]
+    expected = check_removed_words(spark.createDataFrame(rows, "doc_id long, text string"), rows)
+    assert [x[2] for x in expected] == [0, 130, 65]
+
+
 def test_token_counts_are_those_of_greedy_longest_match(docs):
     pieces = set(read_vocabulary(TOKENIZER))
 
