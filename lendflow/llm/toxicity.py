@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -23,6 +24,8 @@ from lendflow.llm.text import BYTE_VALUES, map_texts, span_hashes, text_slices,
 IMITATES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 #: Log-probabilities of the channel: a letter replaced by a lookalike, a letter repeated.
 REPLACED, REPEATED = math.log(0.05), math.log(0.1)
+#: How likely a character between words is this mark; the model tells only that it is none of a word.
+MARKS = {"!": math.log(0.02), **dict.fromkeys("@$|+", math.log(0.001))}
 
 #: Classes of the character model: 0 between words, 1 to 26 letters, 27 other letters, 28 digits.
 CLASSES = 29
@@ -37,7 +40,7 @@ FALSE_WORDS = 0.05
 _LOWER = np.frombuffer(LOWER, np.uint8)
 _LETTER = np.zeros(256, bool)
 _LETTER[97:123] = True
-_DIGIT, _MARK = (np.array([chr(b) in IMITATES and chr(b).isdigit() == digits for b in range(256)]) for digits in (True, False))
+_LOOKALIKE = np.array([chr(b) in IMITATES for b in range(256)])
 
 
 def character_model(docs: DataFrame) -> np.ndarray:
@@ -60,6 +63,23 @@ def character_model(docs: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True))
 
 
+def _apart(low: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, list[str]]]:
+    """Text, start, end and parts of each row of three or more letters or lookalikes, single or repeated, that stand apart."""
+    starts, ends, first = word_bounds(low, offsets, IS_WORD | _LOOKALIKE)
+    if not len(starts):
+        return
+    text_of = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
+    change = np.cumsum(np.diff(low, prepend=low[:1]) != 0)
+    single = (_LETTER | _LOOKALIKE)[low[starts]] & (change[starts] == change[ends - 1])
+    linked = single[:-1] & single[1:] & (starts[1:] - ends[:-1] == 1) & (text_of[1:] == text_of[:-1])
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], linked, [False]]).astype(np.int8)))
+    letters = np.cumsum(np.append(0, _LETTER[low[starts]]))
+    a, b = edges[::2], edges[1::2]
+    long = (b - a >= 2) & (letters[b + 1] > letters[a])
+    for a, b in zip(a[long].tolist(), b[long].tolist()):
+        yield int(text_of[a]), int(starts[a]), int(ends[b]), [low[x:y].tobytes().decode() for x, y in zip(starts[a : b + 1], ends[a : b + 1])]
+
+
 @dataclass
 class Restorer:
     """Decodes disguised words; recurring ones are remembered."""
@@ -70,7 +90,8 @@ class Restorer:
     def _options(self, char: str, times: int) -> list[tuple[str, float]]:
         """What a run of one character may have been."""
         if char in IMITATES:
-            return [(char * times, 0.0), *((x * n, times * REPLACED) for x in IMITATES[char] for n in range(1, min(times, 2) + 1))]
+            return [(char * times, MARKS.get(char, 0.0)), *(
+                (x * n, times * REPLACED + (0.0 if n == times else REPEATED)) for x in IMITATES[char] for n in range(1, min(times, 2) + 1))]
         if times > 1 and "a" <= char <= "z":
             return [(char * n, 0.0 if n == times else REPEATED) for n in (1, 2)]
         return [(char * times, 0.0)]
@@ -104,41 +125,48 @@ class Restorer:
             self.known[token] = self.decode([self._options(char, len([*same])) for char, same in itertools.groupby(token)])
         return self.known[token]
 
-    def spaced(self, letters: str) -> str:
-        """Letters that stood apart, with the likeliest of the spaces between them."""
-        return self.decode([[(x, 0.0), (f"{x} ", 0.0)] for x in letters])
+    def spaced(self, parts: Sequence[str]) -> str:
+        """Characters that stood apart, each once or repeated, as letters with the likeliest of the spaces between them."""
+        lattice = [[(x + space, cost) for x, cost in self._options(part[0], len(part)) for space in ("", " ")] for part in parts]
+        for options, part, before in zip(lattice[1:], parts[1:], parts):
+            if part[0] == before[0]:
+                options.append(("", REPEATED))
+        return self.decode(lattice)
 
     def words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all restored words of the texts, and the text that each belongs to."""
         low = _LOWER[data]
+        values = BYTE_VALUES[low]
         starts, ends, first = word_bounds(low, offsets, IS_WORD)
         text_of = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-        letter = _LETTER[low]
-        after, before = np.append(letter[1:], False), np.insert(letter[:-1], 0, False)
-        odd = (_DIGIT[low] & (before | after)) | (_MARK[low] & after)
-        odd[:-2] |= letter[:-2] & (low[:-2] == low[1:-1]) & (low[1:-1] == low[2:])
-        restored: list[tuple[int, str]] = []
         plain = np.ones(len(starts), bool)
+        letter = _LETTER[low]
+        odd = _LOOKALIKE[low] & (np.append(letter[1:], False) | np.insert(letter[:-1], 0, False))
+        odd[:-1] |= letter[:-1] & (low[:-1] == low[1:])
+        restored: list[str] = []
+        used, users = np.zeros(0, np.int64), np.zeros(0, np.int64)  # restored words and the texts that they belong to
         if odd.any():
             from_, to, count = word_bounds(low, offsets)
-            for i in np.unique(np.searchsorted(from_, np.flatnonzero(odd), "right") - 1).tolist():
-                token = low[from_[i] : to[i]].tobytes().decode()
-                restored.append((int(np.searchsorted(count, i, "right")) - 1, self.word(token)))
-                plain[np.searchsorted(starts, from_[i]) : np.searchsorted(starts, to[i])] = False
-        single = (ends - starts == 1) & letter[starts] & plain
-        linked = single[:-1] & single[1:] & (starts[1:] - ends[:-1] == 1) & (text_of[1:] == text_of[:-1])
-        edges = np.flatnonzero(np.diff(np.concatenate([[False], linked, [False]]).astype(np.int8)))
-        for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):
-            if b - a >= 2:
-                restored.append((int(text_of[a]), self.spaced(low[starts[a : b + 1]].tobytes().decode())))
-                plain[a : b + 1] = False
-        hashes, owners = span_hashes(BYTE_VALUES[low], starts, ends)[plain], text_of[plain]
+            disguised = np.zeros(len(from_), bool)
+            disguised[np.searchsorted(from_, np.flatnonzero(odd), "right") - 1] = True
+            plain = ~disguised[np.searchsorted(from_, starts, "right") - 1]
+            at = np.flatnonzero(disguised)
+            _, one, used = np.unique(span_hashes(values, from_[at], to[at]), return_index=True, return_inverse=True)
+            restored = [self.word(low[from_[i] : to[i]].tobytes().decode()) for i in at[one].tolist()]
+            users = np.searchsorted(count, at, "right") - 1
+        for text, a, b, parts in _apart(low, offsets):
+            used, users = np.append(used, len(restored)), np.append(users, text)
+            restored.append(self.spaced(parts))
+            plain[np.searchsorted(starts, a) : np.searchsorted(starts, b)] = False
+        hashes, owners = span_hashes(values, starts, ends)[plain], text_of[plain]
         if restored:
-            raw = [x.encode() for _, x in restored]
+            raw = [x.encode() for x in restored]
             joined, edges = np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)])
             starts, ends, first = word_bounds(joined, edges, IS_WORD)
-            hashes = np.append(hashes, span_hashes(BYTE_VALUES[joined], starts, ends))
-            owners = np.append(owners, np.repeat([i for i, _ in restored], np.diff(first)))
+            size = np.diff(first)[used]
+            each = np.repeat(first[used] - np.cumsum(size) + size, size) + np.arange(size.sum())
+            hashes = np.append(hashes, span_hashes(BYTE_VALUES[joined], starts, ends)[each])
+            owners = np.append(owners, np.repeat(users, size))
         return hashes, owners
 
 
