@@ -1,10 +1,12 @@
 """Secrets in texts: known shapes by pattern, and further strings that look random.
 
-A candidate is a long string with letters and digits.  Its alphabet is inferred, and three tests ask
+A candidate is a long string with letters.  Its alphabet is inferred, and three tests ask
 whether it could be a uniformly random string over it: a chi-squared test of the symbol counts, the
 number of runs in the upper and lower half of the alphabet, and the correlation of neighbours.
+Without digits it may be a long word, so a fourth test asks whether letters common in words prevail.
 Strings that fail are ordinary text.  How small a p-value must be for that is set for each class of
-lengths so that at most a given share of the strings dismissed there are random after all.
+lengths, with and without digits, so that at most a given share of the strings dismissed there are
+random after all.
 """
 
 from __future__ import annotations
@@ -19,11 +21,14 @@ KNOWN = [
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 ]
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}+"
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}+"
 DIGITS, UPPER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Alphabets from narrow to wide; the first that holds all characters is taken.
-ALPHABETS = [DIGITS + "abcdef", DIGITS + "ABCDEF", DIGITS + UPPER.lower(), DIGITS + UPPER, UPPER + UPPER.lower() + DIGITS,
+ALPHABETS = [DIGITS + "abcdef", DIGITS + "ABCDEF", UPPER.lower(), UPPER, DIGITS + UPPER.lower(), DIGITS + UPPER,
+             UPPER + UPPER.lower(), UPPER + UPPER.lower() + "+/", UPPER + UPPER.lower() + "-_", UPPER + UPPER.lower() + DIGITS,
              UPPER + UPPER.lower() + DIGITS + "+/", UPPER + UPPER.lower() + DIGITS + "-_"]
+#: Letters that make up most of a word, and those that are rare in words, in languages with Latin script.
+COMMON, RARE = "aeinorst", "bfgjkpqvwxyz"
 LENGTH_CLASSES = (32, 48, 64, 128)
 FALSE_SHARE = 0.05
 #: p-values are counted in steps of a tenth of a power of ten, down to 10^-STEPS/10.
@@ -71,6 +76,19 @@ def _tail(z: Column) -> Column:
     return F.least(F.lit(1.0), F.exp(-0.717 * z - 0.416 * z * z))
 
 
+def _wordlike(text: Column) -> Column:
+    """Probability that random letters hold so many common and so few rare ones."""
+    count = lambda letters: F.length(text) - F.length(F.translate(text, letters + letters.upper(), ""))
+    n = count(UPPER.lower()).cast("double")
+    mean = (len(COMMON) - len(RARE)) / 26
+    spread = ((len(COMMON) + len(RARE)) / 26 - mean**2) ** 0.5
+    return _tail(F.greatest((count(COMMON) - count(RARE) - n * mean) / (spread * F.sqrt(n)), F.lit(0.0)))
+
+
+def _has_digit(text: Column) -> Column:
+    return F.translate(text, DIGITS, "") != text
+
+
 def randomness(text: Column) -> Column:
     """p-value of the battery: small if the string is no uniform draw from its alphabet."""
     alphabet = F.coalesce(*[F.when(F.translate(text, x, "") == "", F.lit(x)) for x in ALPHABETS], F.lit(ALPHABETS[-2] + "-_"))
@@ -95,13 +113,15 @@ def randomness(text: Column) -> Column:
             _tail(F.greatest(uniform, F.lit(0.0))),
             _tail((x["runs"] - (n - 1) / 2) / F.sqrt((n - 1) / 4)),
             _tail(x["product"] / ((m * m - 1) / 12 * F.sqrt(n - 1))))
-        return let(walk, lambda x: F.least(F.lit(1.0), 3 * F.array_min(ranked(x))))
+        least = lambda x: F.when(_has_digit(text), 3 * F.array_min(ranked(x))).otherwise(4 * F.least(F.array_min(ranked(x)), _wordlike(text)))
+        return let(walk, lambda x: F.least(F.lit(1.0), least(x)))
 
     return let(alphabet, tests)
 
 
-def _length_class(length: Column) -> Column:
-    return sum((length >= x).cast("int") for x in LENGTH_CLASSES)
+def _class_of(text: Column) -> Column:
+    """Class of lengths; strings without digits have classes of their own after the others."""
+    return sum((F.length(text) >= x).cast("int") for x in LENGTH_CLASSES) + F.when(_has_digit(text), 0).otherwise(len(LENGTH_CLASSES) + 1)
 
 
 def _step_of(p: Column) -> Column:
@@ -109,16 +129,16 @@ def _step_of(p: Column) -> Column:
 
 
 def dismissal_steps(counts: list[tuple[int, int, int]], share: float = FALSE_SHARE) -> list[int]:
-    """For each length class the smallest step (-10 log10 p, rounded down) at which strings are dismissed.
+    """For each class the smallest step (-10 log10 p, rounded down) at which strings are dismissed.
 
     counts: class, step and number of strings.  Step by step from the smallest p-values, the largest
     p-value whose expected false dismissals stay below `share` of all dismissals.
     """
     by = defaultdict(dict)
-    for length_class, step, n in counts:
-        by[length_class][step] = n
+    for of, step, n in counts:
+        by[of][step] = n
     out = []
-    for k in range(len(LENGTH_CLASSES) + 1):
+    for k in range(2 * len(LENGTH_CLASSES) + 2):
         total, seen, least = sum(by[k].values()), 0, STEPS + 1
         for step in sorted(by[k], reverse=True):
             seen += by[k][step]
@@ -128,23 +148,36 @@ def dismissal_steps(counts: list[tuple[int, int, int]], share: float = FALSE_SHA
     return out
 
 
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of the spans, so that all else keeps its position."""
+    ordered = F.array_sort(F.transform(spans, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"))))
+
+    def step(acc, x):
+        new = F.concat(F.substring(text, acc["at"] + 1, x["start"] - acc["at"]), F.repeat(F.lit(" "), x["end"] - F.greatest(acc["at"], x["start"])))
+        return F.struct(F.greatest(acc["at"], x["end"]).alias("at"), F.concat(acc["parts"], F.array(new)).alias("parts"))
+
+    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    whole = F.aggregate(ordered, first, step, lambda acc: F.concat(
+        F.array_join(acc["parts"], ""), F.substring(text, acc["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, whole).otherwise(text)
+
+
 def find_secrets(docs: DataFrame, share: float = FALSE_SHARE) -> DataFrame:
     """The rows with `secrets`: `known` and `random`, arrays of kind, start and end (code points, end exclusive).
 
-    Strings of a known shape are always reported.  A random string is reported unless it lies in one of
-    them.  Null and empty texts have none.  The p-values of all candidates of all texts set the
-    thresholds; only their counts by length class and step reach the driver.  An existing column named
+    Strings of a known shape are always reported.  Random strings are looked for in what they leave.  Null and empty texts have none.  The p-values of all candidates of all texts set the
+    thresholds; only their counts by class and step reach the driver.  An existing column named
     `secrets` is replaced.
     """
     text = F.coalesce(docs["text"], F.lit(""))
     candidates = docs.select(F.explode(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))).alias("found"))
-    counts = candidates.select(_length_class(F.length("found")).alias("k"), _step_of(randomness(F.col("found"))).alias("step"))
+    counts = candidates.select(_class_of(F.col("found")).alias("k"), _step_of(randomness(F.col("found"))).alias("step"))
     limits = dismissal_steps([tuple(x) for x in counts.groupBy("k", "step").count().collect()], share)
-    dismissed = lambda x: _step_of(randomness(x)) >= F.get(F.lit(limits), _length_class(F.length(x)))
+    dismissed = lambda x: _step_of(randomness(x)) >= F.get(F.lit(limits), _class_of(x))
 
-    known = docs.withColumn("secrets", F.struct(F.concat(*known_secrets(text)).alias("known"), find(text, CANDIDATE).alias("random")))
-    inside = lambda x: F.exists(F.col("secrets.known"), lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))
-    random = F.transform(F.filter("secrets.random", lambda x: ~inside(x) & ~dismissed(x["text"])),
+    known = docs.withColumn("secrets", let(F.concat(*known_secrets(text)), lambda spans: F.struct(
+        spans.alias("known"), let(_blanked(text, spans), lambda rest: find(rest, CANDIDATE)).alias("random"))))
+    random = F.transform(F.filter("secrets.random", lambda x: ~dismissed(x["text"])),
                          lambda x: F.struct(F.lit("random").alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
     return known.withColumn("secrets", F.struct(F.col("secrets.known").alias("known"), random.alias("random")))
 
