@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 import zlib
 
 import numpy as np
@@ -34,15 +35,16 @@ class Encoder:
     """Ids of a byte-level tokenizer file whose merges stand in the order of their ids.
 
     Text is cut before each space that a visible character follows, where no piece can span; most
-    chunks recur and are looked up.  Special tokens in a text are ordinary text.
+    chunks recur and are looked up.  An added token of the file that stands in a text is one id.
     """
 
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
-        special = {x["content"] for x in content.get("added_tokens", ())}
+        self.added = {x["content"]: np.array([x["id"]], np.uint32) for x in content.get("added_tokens", ())}
+        self.between = re.compile(f"({'|'.join(map(re.escape, sorted(self.added, key=len, reverse=True))) or '(?!)'})")
         of = byte_of_char()
-        ranks = {bytes(of[c] for c in piece): i for piece, i in content["model"]["vocab"].items() if piece not in special}
+        ranks = {bytes(of[c] for c in piece): i for piece, i in content["model"]["vocab"].items() if piece not in self.added}
         self.encode = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.known: dict[str, bytes] = {}
 
@@ -55,6 +57,12 @@ class Encoder:
         return ids
 
     def __call__(self, text: str) -> np.ndarray:
+        parts = self.between.split(text)
+        if len(parts) == 1:
+            return self._plain(text)
+        return np.concatenate([self.added[x] if i % 2 else self._plain(x) for i, x in enumerate(parts)])
+
+    def _plain(self, text: str) -> np.ndarray:
         first, *chunks = text.split(" ")
         if any(not x or x[0].isspace() for x in chunks):
             return np.array(self.encode(text), np.uint32)

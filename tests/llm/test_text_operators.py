@@ -109,9 +109,8 @@ def test_token_counts_are_those_of_greedy_longest_match(docs):
 
 def test_ids_are_those_of_the_tokenizer():
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
     encode = Encoder(TOKENIZER)
-    odd = ["", " ", "a  b", "a \n b", "\n\n x", "it's  'll  I 'm", "<|endoftext|> x<|endoftext|>", "naïve 東京   x y", "tab\t tab", "end ", "x" * 300, "1234 5.6", "\r\n a\x0b b\x85 c", "🎉 🎉"]
+    odd = ["", " ", "a  b", "a \n b", "\n\n x", "it's  'll  I 'm", "<|endoftext|> x<|endoftext|>", "a <|endoftext|> b", "<|endoftext|><|endoftext|>  ", "naïve 東京   x y", "tab\t tab", "end ", "x" * 300, "1234 5.6", "\r\n a\x0b b\x85 c", "🎉 🎉"]
     for text in [t or "" for _, t in documents()] + odd:
         assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text[:50]
 
