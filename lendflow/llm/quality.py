@@ -14,8 +14,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 from lendflow.llm.secrets import let
 
 BUCKETS = 1 << 14
-#: At most so many trusted texts are taken, those with the smallest hashed ids.
-TRUSTED_TEXTS = 20_000
 LEAST_RATIO = -0.25
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
@@ -63,10 +61,10 @@ def grams(text: Column) -> Column:
     return let(tokens, lambda t: F.flatten(F.transform(t, lambda x, i: F.array(bucket(x), bucket(x, F.coalesce(F.get(t, i + 1), F.lit("")))))))
 
 
-def ratios(docs: DataFrame, trusted: DataFrame, trusted_texts: int = TRUSTED_TEXTS) -> list[float]:
-    """For each bucket log(trusted share / raw share), from all documents."""
-    ids = trusted.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_texts)
-    flagged = docs.select("doc_id", "text").join(F.broadcast(ids.withColumn("trusted", F.lit(1))), "doc_id", "left")
+def ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
+    """For each bucket log(trusted share / raw share), from all documents and all trusted ones."""
+    ids = trusted.select("doc_id").where("doc_id is not null").distinct()
+    flagged = docs.select("doc_id", "text").join(ids.withColumn("trusted", F.lit(1)), "doc_id", "left")
     counts = flagged.select("trusted", F.explode(grams(F.coalesce("text", F.lit("")))).alias("bucket")).groupBy("bucket").agg(
         F.count("trusted").alias("trusted"), F.count(F.lit(1)).alias("raw"))
     good, raw = [0] * BUCKETS, [0] * BUCKETS
