@@ -13,12 +13,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendflow.operators import ranking
+from lendflow.operators import encoding, ranking
 from lendflow.plans import analytics, history, monitoring, staging
 from lendflow.plans.cleaning import category_audit
 from lendflow.plans.feeds import RAW_COLUMNS
 from lendflow.plans.mart import LABEL
 from lendflow.plans.warehouse import Warehouse
+from lendflow.sources.storage import path_exists
 
 # Applications that arrived up to this moment are the baseline for drift and the training rows of the backtest.
 BASELINE_UNTIL = datetime(2026, 5, 1, tzinfo=timezone.utc)
@@ -228,6 +229,16 @@ def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.feature_drift(point_in_time_features(spark, data_dir), BASELINE_UNTIL)
 
 
+def ordered_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text feature as the default rate of its value among earlier applications."""
+    mart = feature_mart(spark, data_dir)
+    sent = _wh(spark, data_dir).raw("application_metadata").groupBy(F.col("customer_ref").alias("customer_id"), "application_id").agg(
+        F.min("submitted_at").alias("at"))
+    stacked = analytics.stack_columns(mart.join(sent, ["customer_id", "application_id"]), analytics.categorical_features(mart), "string",
+                                      ("customer_id", "application_id", "at", LABEL))
+    return encoding.ordered_target_encoding(stacked, ["customer_id", "application_id"], LABEL)
+
+
 def _labelled(spark, data_dir):
     return feature_mart(spark, data_dir).where(F.col(LABEL).isNotNull())
 
@@ -255,17 +266,22 @@ def _training_data(spark, data_dir):
     return M.prepare(_labelled(spark, data_dir))
 
 
-def stratified_cv_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-fold stratified cross-validation of the boosted-tree default model."""
+def _held_out_scores(spark, data_dir):
+    """The probability of default of each labelled application by a model that never saw it."""
     from lendflow.plans import model as M
 
-    wh = _wh(spark, data_dir)
-
     def build():
         data, numeric, categorical, _ = _training_data(spark, data_dir)
-        return M.cross_validate(data, numeric, categorical, stratified_folds(spark, data_dir))
+        return M.held_out_scores(data, numeric, categorical, stratified_folds(spark, data_dir))
 
-    return wh._stored("models/cv_auc", build)
+    return _wh(spark, data_dir)._stored("models/held_out_scores", build)
+
+
+def stratified_cv_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold stratified cross-validation of the boosted-tree default model."""
+    from lendflow.plans import model as M
+
+    return M.fold_aucs(_held_out_scores(spark, data_dir))
 
 
 def cv_auc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,30 +291,37 @@ def cv_auc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return cv_summary(stratified_cv_auc(spark, data_dir))
 
 
+def risk_band_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well held-out default probabilities separate and calibrate risk, in ten bands of applications."""
+    return monitoring.risk_bands(_held_out_scores(spark, data_dir))
+
+
 def train_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on all labelled mart rows, save model and manifest, report in-sample probabilities.
 
     ``default`` is the true label.  Results are also written as CSV.
     """
     from lendflow.plans import model as M
-    from lendflow.sources.storage import path_exists
 
-    wh = _wh(spark, data_dir)
-    path = _model_dir(spark, data_dir)
+    wh, path = _wh(spark, data_dir), _model_dir(spark, data_dir)
 
     def build():
         data, numeric, categorical, label = _training_data(spark, data_dir)
         if not path_exists(spark, f"{path}/manifest/_SUCCESS"):
-            model = M.fit_boosted_trees(data, numeric, categorical)
-            M.save_model(spark, model, path, feature_mart(spark, data_dir).schema, numeric, categorical)
-        model, _ = M.load_model(spark, path)
+            model, = M.fit_boosted_trees(data, numeric, categorical)
+            M.save_model(spark, model, path, feature_mart(spark, data_dir).schema)
+        else:
+            model, _ = M.load_model(spark, path)
         return M.probability(model, data).select(
             "customer_id", "application_id", "prob", F.col(label).cast("int").alias("default"))
 
-    results = wh._stored("models/training_results", build)
-    csv_dir = f"{path}/results_csv"
-    if not path_exists(spark, f"{csv_dir}/_SUCCESS"):
-        results.write.mode("overwrite").option("header", True).csv(csv_dir)
+    return _with_csv(wh._stored("models/training_results", build), f"{path}/results_csv")
+
+
+def _with_csv(results: DataFrame, folder: str) -> DataFrame:
+    """The results, written as CSV too unless that was done before."""
+    if not path_exists(results.sparkSession, f"{folder}/_SUCCESS"):
+        results.write.mode("overwrite").option("header", True).csv(folder)
     return results
 
 
@@ -317,17 +340,13 @@ def model_save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the mart's applications with the saved model; ``default`` is the prediction at 0.5."""
     from lendflow.plans import model as M
-    from lendflow.sources.storage import path_exists
 
     train_default_model(spark, data_dir)
     path = _model_dir(spark, data_dir)
     model, manifest = M.load_model(spark, path)
     scored = _wh(spark, data_dir)._stored(
         "models/scores", lambda: M.score(model, manifest, feature_mart(spark, data_dir)))
-    csv_dir = f"{path}/scores_csv"
-    if not path_exists(spark, f"{csv_dir}/_SUCCESS"):
-        scored.write.mode("overwrite").option("header", True).csv(csv_dir)
-    return scored
+    return _with_csv(scored, f"{path}/scores_csv")
 
 
 def confusion_matrix_in_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,9 +378,10 @@ def logistic_baseline_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = keyed.where(~F.col("is_test")), keyed.where(F.col("is_test"))
     model = M.fit_logistic(train, numeric, categorical)
     auc = roc_auc(M.probability(model, test).withColumn("__all", F.lit(1)), ["__all"], "prob", label)
-    sizes = keyed.groupBy(F.lit(1).alias("__all")).agg(F.count_if(~F.col("is_test")).alias("train_rows"))
-    return auc.join(sizes, "__all").select(
-        F.col("train_rows").cast("bigint"), F.col("rows").alias("test_rows"),
+    train_rows = train.count()
+    keyed.unpersist()
+    return auc.select(
+        F.lit(train_rows).cast("bigint").alias("train_rows"), F.col("rows").alias("test_rows"),
         F.col("positives").alias("test_positives"), "auc")
 
 

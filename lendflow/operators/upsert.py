@@ -158,7 +158,7 @@ def delivery_changes(annotated: DataFrame, keys: Sequence[str], values: Sequence
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Classic keyed upsert: source rows replace matching target rows, new keys are added.
 
-    Source keys must be non-NULL and unique (see ``quality.check_primary_key``).
+    Source keys must be non-NULL and unique (``staging.duplicate_keys`` lists keys that are not).
     """
     keys = list(keys)
     return target.join(source.select(*keys), keys, "left_anti").unionByName(source.select(*target.columns))

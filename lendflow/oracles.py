@@ -51,6 +51,7 @@ _AFTER_REPLAY = {
     "customer_application_summary": "plans/sql/customer_default_summary.sql",
     "default_rate_by_segment": "plans/sql/segment_default_rates.sql",
     "univariate_feature_auc": "plans/sql/single_feature_auc.sql",
+    "ordered_target_encoding": "plans/sql/default_rates_of_earlier_applications.sql",
     "dataset_summary": "plans/sql/training_table_summary.sql",
 }
 

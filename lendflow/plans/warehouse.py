@@ -28,7 +28,7 @@ _OPEN: dict[tuple[str, str], "Warehouse"] = {}
 
 
 def _code_digest() -> str:
-    """Digest of this package's source, so layers built by other code are never reused."""
+    """Digest of the code that loan layers depend on, so layers built by other code are never reused."""
     from importlib import resources
 
     h = hashlib.sha256(__version__.encode())
@@ -39,7 +39,8 @@ def _code_digest() -> str:
         node = stack.pop()
         for child in node.iterdir():
             if child.is_dir():
-                stack.append(child)
+                if child.name not in ("llm", "__pycache__"):
+                    stack.append(child)
             elif child.name.endswith((".py", ".sql")):
                 files.append(child)
     for f in sorted(files, key=lambda x: str(x)):

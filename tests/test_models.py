@@ -1,9 +1,10 @@
-"""Model mechanics with few trees: probabilities, save/load, feature checks, NULL and unseen values."""
+"""Models: probabilities, save/load, feature checks, NULL and unseen values, and the registered jobs with all their trees."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from lendflow import jobs
+from lendflow.operators.metrics import roc_auc
 from lendflow.plans import model as M
 from lendflow.session import new_run_dir
 
@@ -13,9 +14,9 @@ def small_model(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     mart = jobs.feature_mart(spark, data_dir)
     data, numeric, categorical, _ = M.prepare(mart)
-    model = M.fit_boosted_trees(data, numeric, categorical, maxIter=5)
+    model, = M.fit_boosted_trees(data, numeric, categorical, trees=25)
     path = new_run_dir(spark, "model_test")
-    M.save_model(spark, model, path, mart.schema, numeric, categorical)
+    M.save_model(spark, model, path, mart.schema)
     return mart, data, model, path
 
 
@@ -56,15 +57,30 @@ def test_threshold_at_half(spark):
     assert [r[0] for r in df.select((F.col("prob") >= 0.5).cast("int")).collect()] == [0, 1, 1]
 
 
-def test_cross_validation_reports_every_fold(spark, sf001):
-    from lendflow.operators.metrics import cv_summary
-
-    data, numeric, categorical, _ = M.prepare(jobs.feature_mart(spark, sf001))
-    folds = jobs.stratified_folds(spark, sf001)
-    result = M.cross_validate(data, numeric, categorical, folds, maxIter=10)
-    rows = result.collect()
-    assert [r.fold for r in rows] == [1, 2, 3, 4, 5]
-    assert sum(r.rows for r in rows) == data.count()
-    assert all(r.auc > 0.70 for r in rows)
-    summary = cv_summary(result).first()
-    assert 0.70 < summary.mean_auc <= 1.0 and summary.std_auc >= 0.0
+def test_cross_validation_with_all_trees(spark, sf001):
+    folds = jobs.stratified_cv_auc(spark, sf001).collect()
+    assert sorted(r.fold for r in folds) == [1, 2, 3, 4, 5]
+    assert sum(r.rows for r in folds) == jobs.feature_mart(spark, sf001).count()
+    assert all(r.auc > 0.70 for r in folds)
+    summary = jobs.cv_auc_summary(spark, sf001).first()
+    assert summary.mean_auc == pytest.approx(sum(r.auc for r in folds) / 5) and 0 <= summary.std_auc < 0.1
+
+
+def test_risk_bands_order_and_cover_all_applications(spark, sf001):
+    bands = sorted(jobs.risk_band_report(spark, sf001).collect())
+    mart = jobs.dataset_summary(spark, sf001).first()
+    assert [b.band for b in bands] == list(range(1, 11)) and max(b.rows for b in bands) - min(b.rows for b in bands) <= 1
+    assert sum(b.rows for b in bands) == mart.rows and sum(b.defaults for b in bands) == mart.positives
+    assert all(a.min_prob >= b.max_prob and a.captured <= b.captured for a, b in zip(bands, bands[1:])) and bands[-1].captured == 1
+    assert bands[0].default_rate > 2 * mart.positives / mart.rows
+
+
+def test_trained_saved_and_loaded_with_all_trees(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    both = jobs.model_save_load_roundtrip(spark, folder)
+    rows = jobs.feature_mart(spark, folder).count()
+    assert both.where("prob_saved = prob_loaded").count() == both.count() == rows
+    results = jobs.train_default_model(spark, folder).withColumn("all", F.lit(1))
+    assert roc_auc(results, ["all"], "prob", "default").first().auc > 0.75
+    assert sum(r.rows for r in jobs.confusion_matrix_in_sample(spark, folder).collect()) == rows
+    assert len(M.load_model(spark, jobs._model_dir(spark, folder))[0].trees.leaves) == 500

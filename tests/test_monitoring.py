@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from lendflow import jobs
 from lendflow.plans import model as M
+from lendflow.plans.feeds import CUSTOMER
+from lendflow.plans.history import profile_history
+from lendflow.plans.mart import CUSTOMER_TABLES
 from lendflow.plans.monitoring import application_velocity, feature_drift
 
 START = datetime(2026, 1, 1, tzinfo=timezone.utc)
@@ -67,8 +70,20 @@ def test_current_profiles_are_the_staged_tables(spark, data_root):
 
 def test_backtest_scores_later_months_only(spark, sf001):
     features = jobs.point_in_time_features(spark, sf001)
-    result = M.backtest(features, jobs.BASELINE_UNTIL, maxIter=10).collect()
+    result = M.backtest(features, jobs.BASELINE_UNTIL, trees=50).collect()
     later = features.where(F.col("arrived_at") > F.lit(jobs.BASELINE_UNTIL))
     assert sum(r.rows for r in result) == later.count()
     assert min(r.month for r in result).isoformat() == "2026-05-01"
     assert all(r.auc > 0.65 for r in result if r.rows >= 1000)
+
+
+def test_a_first_row_of_nulls_starts_no_period(spark):
+    """Made-up verdicts: the loan delivery brings a row without any value, the second customer row repeats the first."""
+    verdicts = {}
+    for feed in (CUSTOMER, *CUSTOMER_TABLES[1:]):
+        rows = {"customer": [(1, START), (1, START + timedelta(days=2))], "loan": [(1, START + timedelta(days=1))]}.get(feed.stage_table, [])
+        table = spark.createDataFrame(rows, "customer_id bigint, received_at timestamp")
+        values = {c: F.lit(7 if c == "age" else None).cast("string") for c in feed.value_columns}
+        verdicts[feed.stage_table] = table.withColumns({**values, "reason": F.lit(None).cast("string"), "conflict": F.lit(False)})
+    periods = profile_history(verdicts).collect()
+    assert [(x.customer_id, x.age, x.valid_from.day, x.valid_to) for x in periods] == [(1, "7", 1, None)]
