@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from lendflow.llm.chat_format import format_conversations, learned_text, read_turns
 from lendflow.llm.decontamination import find_benchmark_text, is_contaminated
+from lendflow.llm.html_text import extract_main_text
 from lendflow.llm.packing import pack
 from lendflow.llm.quality import judge_quality
 from lendflow.llm.secrets import find_secrets, listed
@@ -66,6 +67,11 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), is_contaminated().alias("contaminated"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds secrets: counts and digests of the known shapes, and all spans."""
     found = find_secrets(_table(spark, folder, "documents"))
