@@ -10,7 +10,9 @@ from lendflow.llm.chat_format import format_conversations, learned_text, read_tu
 from lendflow.llm.decontamination import find_benchmark_text, is_contaminated
 from lendflow.llm.html_text import extract_main_text
 from lendflow.llm.packing import pack
+from lendflow.llm.prefix_tree import prefix_tree
 from lendflow.llm.quality import judge_quality
+from lendflow.llm.ranked_search import rank_documents
 from lendflow.llm.secrets import find_secrets, listed
 from lendflow.llm.sharding import assign_shards
 from lendflow.llm.simhash import near_duplicates
@@ -96,6 +98,21 @@ def chat_digests(rows: DataFrame) -> DataFrame:
         F.length("formatted").cast("long").alias("formatted_chars"), "in_order")
 
 
+def shared_beginnings(talks: DataFrame) -> DataFrame:
+    """The tree of turns that conversations (`conv_id`, `turns`) share from their start, with a digest of those that end at each node."""
+    tree, ends = prefix_tree(talks)
+    # A digest of many ids needs them in one place: 8 bytes for each conversation that equals others.
+    ended = ends.groupBy("node").agg(F.sha2(F.array_join(F.sort_array(F.collect_list("conv_id")), ","), 256).alias("ends_sha256"))
+    return tree.join(ended, "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents most like each benchmark item."""
+    return rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
 def _held_out(doc_id: Column) -> Column:
     """A third of the documents is never learned from."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 3 == 1
