@@ -61,29 +61,39 @@ def grams(text: Column) -> Column:
     return let(tokens, lambda t: F.flatten(F.transform(t, lambda x, i: F.array(bucket(x), bucket(x, F.coalesce(F.get(t, i + 1), F.lit("")))))))
 
 
-def ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
-    """For each bucket log(trusted share / raw share), from all documents and all trusted ones."""
+def bucket_counts(texts: DataFrame) -> list[int]:
+    """How often each bucket occurs in all `text`s."""
+    counts, found = [0] * BUCKETS, texts.select(F.explode(grams(F.coalesce("text", F.lit("")))).alias("bucket")).groupBy("bucket").count()
+    for bucket, count in found.collect():
+        counts[bucket] = count
+    return counts
+
+
+def ratios(docs: DataFrame, trusted: DataFrame, trusted_texts: int | None) -> list[float]:
+    """For each bucket log(trusted share / raw share), from all documents and the trusted ones."""
     ids = trusted.select("doc_id").where("doc_id is not null").distinct()
-    flagged = docs.select("doc_id", "text").join(ids.withColumn("trusted", F.lit(1)), "doc_id", "left")
-    counts = flagged.select("trusted", F.explode(grams(F.coalesce("text", F.lit("")))).alias("bucket")).groupBy("bucket").agg(
-        F.count("trusted").alias("trusted"), F.count(F.lit(1)).alias("raw"))
-    good, raw = [0] * BUCKETS, [0] * BUCKETS
-    for bucket, a, b in counts.collect():
-        good[bucket], raw[bucket] = a, b
+    if trusted_texts is not None:
+        ids = F.broadcast(ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_texts))
+    texts = docs.select("doc_id", "text")
+    good, raw = bucket_counts(texts.join(ids, "doc_id", "left_semi")), bucket_counts(texts)
     total_good, total_raw = sum(good), sum(raw) + BUCKETS
     shares = [(b + 1) / total_raw for b in raw]
     # With few trusted texts the trusted shares stay close to the raw ones.
     return [round(math.log((a + BUCKETS * share) / (total_good + BUCKETS) / share), 5) for a, share in zip(good, shares)]
 
 
-def judge_quality(docs: DataFrame, trusted: DataFrame, least_ratio: float = LEAST_RATIO) -> DataFrame:
+def judge_quality(docs: DataFrame, trusted: DataFrame, least_ratio: float = LEAST_RATIO, trusted_texts: int | None = 20_000) -> DataFrame:
     """`doc_id`, the counts of `describe`, `base_failed`, `ratio` and `kept` of every document.
 
     Texts with fewer than ten words, or with over a fifth of their words in repeated windows, fail the
     base rules.  The others are kept if their ratio is at least `least_ratio`.  Null texts count as
-    empty.  `trusted` holds doc_ids of texts known to be good; without any, all ratios are about 0.
+    empty, and repeated rows each count and give a row.  Texts are read whole, however long.
+
+    `trusted` holds doc_ids of texts known to be good; without any, all ratios are about 0.  At most
+    `trusted_texts` of them, chosen by a hash of the id, are learned from; None takes all, at the price of one
+    shuffle of the documents.
     """
-    weights = F.split(F.lit(",".join(map(str, ratios(docs, trusted)))), ",").cast("array<double>")
+    weights = F.split(F.lit(",".join(map(str, ratios(docs, trusted, trusted_texts)))), ",").cast("array<double>")
     given = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     score = let(grams(F.col("text")), lambda x: F.aggregate(
         x, F.lit(0.0), lambda total, bucket: total + F.get(weights, bucket)) / F.greatest(F.size(x), F.lit(1)))
