@@ -456,14 +456,18 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart stored at the one-third delivery cutoff, brought forward to the two-thirds cutoff.
 
     Equals the mart rebuilt from scratch at the later cutoff, while only
-    customers touched in between are recomputed.
+    customers touched in between are recomputed and their folders rewritten.
     """
     from lendflow.plans.warehouse import refresh_mart
+    from lendflow.session import new_run_dir
+    from lendflow.sources.keyed import KeyedTable
 
     wh = _wh(spark, data_dir)
     t1, t2 = delivery_cutoffs(spark, data_dir)
-    stored = wh._stored("mart/as_of_first_cutoff", lambda: wh.mart(as_of=t1))
-    return refresh_mart(wh, stored, t1, t2)
+    stored, first = KeyedTable(spark, new_run_dir(spark, "refreshed_mart")), wh.mart(as_of=t1)
+    stored.replace(first, first)
+    refresh_mart(wh, stored, t1, t2)
+    return stored.read()
 
 
 def daily_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,11 @@ feeds only what came in after the last delivery that earlier days took:
 1. new raw rows are cleaned and appended to the landing tables;
 2. they are staged, judged and appended to the staging logs, children against
    all customers logged so far;
-3. customers with log rows since the last finished mart are rebuilt in it.
+3. customers with log rows since the last finished mart are rebuilt in it;
+   folders of the mart without such customers stay as they are.
 
-Rerunning a day rewrites the same folders with the same rows, so a run stopped
-at any point can be started again, or left to the next day's run.
+Rerunning a day writes the same rows again, so a run stopped at any point can
+be started again, or left to the next day's run.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 from lendflow.operators.upsert import annotate_deliveries, first_accepted
 from lendflow.plans.cleaning import CLEANERS
 from lendflow.plans.feeds import CUSTOMER, FEEDS, read_feed, stage
-from lendflow.plans.mart import refreshed
+from lendflow.plans.mart import rebuilt
+from lendflow.session import work_root
+from lendflow.sources.keyed import KeyedTable
 from lendflow.sources.storage import path_exists
 
 
@@ -29,12 +32,17 @@ def _days(spark: SparkSession, path: str, condition) -> DataFrame | None:
     return spark.read.parquet(path).where(condition) if path_exists(spark, path) else None
 
 
+def current_mart(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, f"{root}/mart")
+
+
 def daily_load(spark: SparkSession, data_dir: str, root: str, day: str) -> DataFrame:
     """Apply the new deliveries received before the end of ``day`` (YYYY-MM-DD); return what this run applied.
 
     Delivery times only grow, so one time per feed tells what is new.
     """
     upto, today = F.col("upto"), F.lit(day).cast("date")
+    work_root(spark)
     applied = _days(spark, f"{root}/applied", upto < today)
     taken = {} if applied is None else dict(applied.groupBy("feed").agg(F.max("received_at")).collect())
     for f in FEEDS:
@@ -56,10 +64,10 @@ def daily_load(spark: SparkSession, data_dir: str, root: str, day: str) -> DataF
     for log in logs.values():
         rows = (log if last is None else log.where(upto > F.lit(last))).select("customer_id")
         touched = rows if touched is None else touched.unionByName(rows)
-    before = spark.read.parquet(f"{root}/mart/{last}") if last else None
-    refreshed(before, touched.distinct(), logs).write.mode("overwrite").parquet(f"{root}/mart/{day}")
+    mart, touched = current_mart(spark, root), touched.distinct().checkpoint()
+    mart.replace(touched, rebuilt(touched, logs))
     # Written last: a day without this entry has no finished mart.
-    mart_rows = spark.read.parquet(f"{root}/mart/{day}").count()
+    mart_rows = mart.read().count()
     spark.createDataFrame([(mart_rows,)], "mart_rows bigint").write.mode("overwrite").parquet(f"{root}/marts/upto={day}")
 
     feeds = spark.createDataFrame([(f.name,) for f in FEEDS], "feed string")

@@ -27,28 +27,33 @@ def mart_columns() -> list[str]:
     return cols + [LABEL]
 
 
+def customer_rows(states: dict[str, DataFrame]) -> DataFrame:
+    """One row per customer with the columns of all five per-customer tables."""
+    wide = states[CUSTOMER.stage_table]
+    for feed in CUSTOMER_TABLES[1:]:
+        wide = wide.join(states[feed.stage_table], "customer_id", "left")
+    return wide
+
+
 def build_mart(states: dict[str, DataFrame]) -> DataFrame:
     """Join the six staging states (by staging table name) into the mart.
 
     The five per-customer tables are joined among themselves first: they all
-    have one row per customer, so their joins share one partitioning and no
-    key is hot.  Only then do applications, where one placeholder customer
+    have one row per customer, so no key is hot, and stored layers of them
+    share one layout, which spares these joins all shuffles.  Only then do applications, where one placeholder customer
     may hold a large share of rows, meet the combined customer row.  That row
     is stored first: adaptive execution splits a hot key only in a join whose
     two sides are both shuffled for it.
     """
-    wide = states[CUSTOMER.stage_table]
-    for feed in CUSTOMER_TABLES[1:]:
-        wide = wide.join(states[feed.stage_table], "customer_id", "left")
+    wide = customer_rows(states)
     work_root(wide.sparkSession)
     wide = wide.checkpoint()
     apps = states[APPLICATION.stage_table].withColumn(LABEL, F.col("default_flag").cast("int"))
     return apps.join(wide, "customer_id", "inner").select(*mart_columns())
 
 
-def refreshed(stored: DataFrame | None, touched: DataFrame, verdicts: dict[str, DataFrame]) -> DataFrame:
-    """The mart with the rows of ``touched`` customers rebuilt from the staging verdicts and all others as stored."""
+def rebuilt(touched: DataFrame, verdicts: dict[str, DataFrame]) -> DataFrame:
+    """The mart rows of the ``touched`` customers, from the judged staging rows."""
     states = {f.stage_table: final_state(verdicts[f.stage_table].join(touched, "customer_id", "left_semi"),
                                          f.keys, f.value_columns) for f in FEEDS}
-    fresh = build_mart(states)
-    return fresh if stored is None else stored.join(touched, "customer_id", "left_anti").unionByName(fresh.select(*stored.columns))
+    return build_mart(states)

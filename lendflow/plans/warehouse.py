@@ -20,9 +20,10 @@ from lendflow import __version__
 from lendflow.operators.upsert import annotate_deliveries, final_state, first_accepted
 from lendflow.plans.cleaning import CLEANERS
 from lendflow.plans.feeds import FEEDS, FEEDS_BY_NAME, FEEDS_BY_TABLE, read_feed, stage
-from lendflow.plans.mart import build_mart, refreshed
+from lendflow.plans.mart import build_mart, rebuilt
 from lendflow.session import work_root
-from lendflow.sources.storage import fingerprint, stored_once
+from lendflow.sources.keyed import KeyedTable
+from lendflow.sources.storage import fingerprint, stored_by_key, stored_once
 
 _OPEN: dict[tuple[str, str], "Warehouse"] = {}
 
@@ -132,7 +133,12 @@ class Warehouse:
 
         if as_of is not None:
             return build()
-        return self._stored(f"stg/{table}", build, (feed.name, "demographics"))
+        if len(feed.keys) > 1:
+            return self._stored(f"stg/{table}", build, (feed.name, "demographics"))
+        rel = f"stg/{table}"
+        if rel not in self._tables:
+            self._tables[rel] = stored_by_key(self.spark, f"{self._folder(feed.name, 'demographics')}/{rel}", build, *feed.keys)
+        return self._tables[rel]
 
     def states(self, as_of=None) -> dict[str, DataFrame]:
         return {f.stage_table: self.state(f.stage_table, as_of) for f in FEEDS}
@@ -160,13 +166,12 @@ def touched_customers(wh: Warehouse, after, until) -> DataFrame:
     return out.distinct()
 
 
-def refresh_mart(wh: Warehouse, stored: DataFrame, after, until) -> DataFrame:
-    """Bring a mart stored as of ``after`` forward to ``until``.
+def refresh_mart(wh: Warehouse, mart: KeyedTable, after, until) -> None:
+    """Bring a stored mart from its state at ``after`` forward to ``until``.
 
-    Only customers touched by deliveries in between are rebuilt: their
-    staging rows are narrowed to those customers before the latest versions
-    are taken, and their mart rows replace the stored ones; every other row
-    is kept as stored.
+    Only customers touched by deliveries in between are rebuilt, and only the
+    folders that hold them are rewritten.
     """
     verdicts = {f.stage_table: wh.annotated(f.stage_table).where(F.col("received_at") <= until) for f in FEEDS}
-    return refreshed(stored, touched_customers(wh, after, until), verdicts)
+    touched = touched_customers(wh, after, until).checkpoint()
+    mart.replace(touched, rebuilt(touched, verdicts))

@@ -32,19 +32,40 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha256((path + re.sub(r"access_time=\d+", "", files)).encode()).hexdigest()[:16]
 
 
+def _complete(spark: SparkSession, path: str) -> list[str]:
+    p, fs = _fs(spark, f"{path}/v-*/_SUCCESS")
+    return sorted(x.getPath().getParent().toString() for x in fs.globStatus(p) or [])
+
+
 def stored_once(spark: SparkSession, path: str, build) -> DataFrame:
     """The table stored under ``path``, built (by calling ``build``) if no complete version of it exists.
 
     Every build writes a version folder of its own, so sessions that build the
     same table at once don't disturb each other.
     """
-    def complete() -> list[str]:
-        p, fs = _fs(spark, f"{path}/v-*/_SUCCESS")
-        return sorted(x.getPath().getParent().toString() for x in fs.globStatus(p) or [])
-
-    if not complete():
+    if not _complete(spark, path):
         build().write.parquet(f"{path}/v-{uuid.uuid4().hex}")
-    return spark.read.parquet(complete()[0])
+    return spark.read.parquet(_complete(spark, path)[0])
+
+
+def stored_by_key(spark: SparkSession, path: str, build, key: str) -> DataFrame:
+    """Like ``stored_once``, but cut into buckets by ``key``: tables stored so join on it without a shuffle.
+
+    There are as many buckets as the session has shuffle partitions.  A session with another number stores the table anew.
+    """
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = f"{path}/by-{key}-{buckets}"
+    name_of = lambda version: f"default.layer_{version.rpartition('/v-')[2]}"
+    if not _complete(spark, path):
+        version = f"{path}/v-{uuid.uuid4().hex}"
+        # Rows are dealt as the buckets are, so each bucket is one file.
+        build().repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", version).saveAsTable(name_of(version))
+    version = _complete(spark, path)[0]
+    if not spark.catalog.tableExists(name_of(version)):
+        columns = ", ".join(f"`{x.name}` {x.dataType.simpleString()}" for x in spark.read.parquet(version).schema)
+        spark.sql(f"CREATE TABLE {name_of(version)} ({columns}) USING parquet CLUSTERED BY ({key}) SORTED BY ({key}) "
+                  f"INTO {buckets} BUCKETS LOCATION '{version}'")
+    return spark.table(name_of(version))
 
 
 def publish_table(df: DataFrame, table: str, root: str) -> str:

@@ -10,6 +10,7 @@ from lendflow.plans.feeds import CUSTOMER, read_feed
 from lendflow.plans.layers import create_layers, load_landing
 from lendflow.session import new_run_dir
 from lendflow.sources.files import read_csv, write_csv
+from lendflow.sources.keyed import KeyedTable
 from lendflow.streaming import feeds as S
 
 DAY = datetime(2026, 3, 1, 6)
@@ -24,8 +25,9 @@ def test_delivery_over_several_batches_keeps_its_conflicts(spark, data_root):
     for number, rows in enumerate([[row(1, 30, 0), row(2, 40, 0)], [row(1, 31, 1), row(2, 41, 1)], [row(1, 32, 1), row(2, 41, 1)]]):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/in/{number}")
     for files in (1, 32):
-        S.merge_stream(spark, f"{root}/in", schema, CUSTOMER, f"{root}/log{files}", f"{root}/ckpt{files}", files_per_batch=files)
-        state = {x.customer_id: x.age for x in S.state_from_log(spark, f"{root}/log{files}", CUSTOMER).collect()}
+        table = KeyedTable(spark, f"{root}/stg{files}")
+        S.merge_stream(spark, f"{root}/in", schema, CUSTOMER, f"{root}/log{files}", f"{root}/ckpt{files}", files_per_batch=files, table=table)
+        state = {x.customer_id: x.age for x in table.read().collect()}
         assert state == {1: 30, 2: 41}
 
 

@@ -36,12 +36,12 @@ def test_stopped_load_is_taken_up_by_the_next_day_without_old_rows(spark, data_r
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as m:
-        m.setattr(daily, "refreshed", stop)
+        m.setattr(daily, "rebuilt", stop)
         with pytest.raises(RuntimeError, match="stopped"):
             daily.daily_load(spark, later, root, second)
     rows = daily.daily_load(spark, later, root, last).first().mart_rows
     mart = jobs.feature_mart(spark, folder)
-    assert rows == mart.count() and same(mart, spark.read.parquet(f"{root}/mart/{last}"))
+    assert rows == mart.count() and same(mart, daily.current_mart(spark, root).read())
 
 
 def test_sessions_that_store_one_layer_at_once_both_succeed(spark):
