@@ -29,6 +29,8 @@ LOWER[0x41:0x5B] += 32
 BUCKET = 512
 #: Queries compared with a bucket at a time, which bounds the size of the tables they share.
 QUERIES = 256
+#: Terms of documents scored at once.
+TERMS = 1 << 20
 #: The memory that the queries' text may need in each worker.
 LARGEST_QUERIES = 64 << 20
 
@@ -118,10 +120,14 @@ def search_bucket(queries: Queries, best: Best, docs: np.ndarray, cuts: np.ndarr
     bound = queries.counts[np.ix_(alive, columns)].astype(np.float32) @ exact[:, columns].T + common[alive, None] * rest
     query, doc = np.nonzero(bound * 1.0001 >= best.floor[alive, None])
     query = alive[query]
-    place, pair = _spread(cuts[doc], np.diff(cuts)[doc])
-    score = np.zeros(len(doc), np.int64)
-    np.add.at(score, pair, queries.counts[query[pair], terms[place]] * values[place])
-    best.add(query, score, docs[doc])
+    # Long documents have many terms: no more than `TERMS` of them are laid out at once.
+    lengths = np.diff(cuts)[doc]
+    done = np.cumsum(lengths) // TERMS
+    for part in np.split(np.arange(len(doc)), np.flatnonzero(np.diff(done)) + 1) if len(doc) else ():
+        place, pair = _spread(cuts[doc[part]], lengths[part])
+        products = queries.counts[query[part][pair], terms[place]] * values[place]
+        score = np.add.reduceat(products, np.cumsum(lengths[part]) - lengths[part])
+        best.add(query[part], score, docs[doc[part]])
 
 
 def rank_documents(docs: DataFrame, items: DataFrame, limit: int = 20) -> DataFrame:
