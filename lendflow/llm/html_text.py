@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from lendflow.llm.text import text_slices
+from lendflow.llm.text import cut_lineage, text_slices
 from lendflow.session import new_run_dir
 
 #: Sites with fewer pages than this learn their template together.
@@ -189,8 +189,8 @@ def site_templates(pages: DataFrame) -> DataFrame:
     # As decimals, the sums cannot overflow.
     vector = F.sum(F.xxhash64("page_id", "times").cast("decimal(20,0)")).alias("vector")
     sums = lambda: [F.sum(x).alias(x) for x in ("chars", "link_chars")]
-    by_site = seen.groupBy("site", "path", "main").agg(
-        vector, F.count(F.lit(1)).alias("pages"), F.max("times").alias("times"), *sums(), F.min("checksum").alias("low"), F.max("checksum").alias("high"))
+    by_site = cut_lineage(seen.groupBy("site", "path", "main").agg(
+        vector, F.count(F.lit(1)).alias("pages"), F.max("times").alias("times"), *sums(), F.min("checksum").alias("low"), F.max("checksum").alias("high")))
     whole = by_site.where("path = ''").select("site", F.when(F.col("pages") >= LEAST_PAGES, F.col("site")).otherwise("").alias("group"))
     regions = by_site.join(whole, "site").groupBy(F.col("group").alias("site"), "path", "main").agg(
         F.sum("vector").alias("vector"), F.sum("pages").alias("pages"), F.max("times").alias("times"), *sums(), F.min("low").alias("low"), F.max("high").alias("high"))
