@@ -35,11 +35,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with a mask in place of each secret."""
-    found = find_secrets(docs)
+    """All documents, with a mask in place of each secret; null texts stay null, and all other columns as they are."""
+    found = find_secrets(docs.select(F.struct(*docs.columns).alias("given"), "text"))
     spans = F.concat("secrets.known", "secrets.random")
-    text = masked(docs["text"], spans)
-    return found.withColumns({"text": text, "n_chars": F.when(F.size(spans) > 0, F.length(text)).otherwise(docs["n_chars"]).cast("long")}).select(docs.columns)
+    clean = found.select("given", masked(F.col("text"), spans).alias("clean"), (F.size(spans) > 0).alias("is_masked"))
+    changed = {"text": F.col("clean"), "n_chars": F.when(F.col("is_masked"), F.length("clean")).otherwise(F.col("given.n_chars")).cast("long")}
+    return clean.select(*[changed.get(c, F.col("given")[c]).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
