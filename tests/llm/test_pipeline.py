@@ -20,3 +20,12 @@ def test_each_stage_keeps_columns_and_no_row_appears(spark, data_root):
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
     assert {x.doc_id for x in pieces} == ids
     assert all(sum(x.length for x in pieces if x.doc_id == i) == next(x.doc_tokens for x in pieces if x.doc_id == i) for i in ids)
+
+
+def test_masking_keeps_columns_of_any_name(spark):
+    """Made-up credentials in the text; the input has columns named like the results of the search."""
+    rows = [(1, "x token=abcdef123 y", 19, "mine", 2), (2, None, None, None, None), (3, "plain", 5, "mine", 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, secrets string, given int")
+    got = {x.doc_id: tuple(x)[1:] for x in corpus_pipeline.mask_secrets(spark, docs, "").collect()}
+    assert got == {1: ("x [SECRET] y", 12, "mine", 2), 2: (None, None, None, None), 3: ("plain", 5, "mine", 2)}
+    assert corpus_pipeline.mask_secrets(spark, docs.limit(0), "").dtypes == docs.dtypes
