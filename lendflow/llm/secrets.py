@@ -4,9 +4,11 @@ A candidate is a long string with letters.  Its alphabet is inferred, and three
 whether it could be a uniformly random string over it: a chi-squared test of the symbol counts, the
 number of runs in the upper and lower half of the alphabet, and the correlation of neighbours.
 Without digits it may be a long word, so a fourth test asks whether letters common in words prevail.
-Strings that fail are ordinary text.  How small a p-value must be for that is set for each class of
-lengths, with and without digits, so that at most a given share of the strings dismissed there are
-random after all.
+Strings that fail are dismissed as ordinary text.  The rest are still reported only if ordinary text
+would hardly look like them: its letters are mostly common ones, and digits seldom stand right beside
+letters in it.  How small a p-value must be is set for each class of lengths, with and without digits:
+at most a given share of the strings dismissed there may be random after all, and at most a given
+share of those reported may be ordinary text.
 """
 
 from __future__ import annotations
@@ -30,7 +32,10 @@ ALPHABETS = [DIGITS + "abcdef", DIGITS + "ABCDEF", UPPER.lower(), UPPER, DIGITS
 #: Letters that make up most of a word, and those that are rare in words, in languages with Latin script.
 COMMON, RARE = "aeinorst", "bfgjkpqvwxyz"
 LENGTH_CLASSES = (32, 48, 64, 128)
-FALSE_SHARE = 0.05
+#: Largest expected share of random strings among those dismissed, and of ordinary text among those reported.
+FALSE_SHARE, FALSE_REPORTS = 0.05, 0.2
+#: Shares of COMMON and RARE among the letters of ordinary text, and places per character where a digit adjoins a letter.
+ORDINARY_COMMON, ORDINARY_RARE, ORDINARY_SWITCHES = 0.63, 0.15, 0.1
 #: p-values are counted in steps of a tenth of a power of ten, down to 10^-STEPS/10.
 STEPS = 300
 
@@ -40,23 +45,24 @@ def let(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def running(values: Column, combine) -> Column:
+    """The combination of all values up to each place, in as many rounds as the array's length has binary digits."""
+    reaches = F.filter(F.lit([1 << k for k in range(31)]), lambda reach: reach < F.size(values))
+    return F.aggregate(reaches, values, lambda got, reach: F.transform(
+        got, lambda x, i: F.when(i >= reach, combine(x, F.get(got, i - reach))).otherwise(x)))
+
+
 def find(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches as start, end (code points) and text."""
-    span = "struct<start:int,end:int,text:string>"
-
     def placed(matches: Column, gaps: Column) -> Column:
-        def step(acc, match):
-            start = acc["at"] + F.length(F.get(gaps, acc["i"]))
-            end = start + F.length(match)
-            new = F.struct(start.alias("start"), end.alias("end"), match.alias("text")).cast(span)
-            return F.struct((acc["i"] + 1).alias("i"), end.alias("at"), F.concat(acc["found"], F.array(new)).alias("found"))
-
-        first = F.struct(F.lit(0).alias("i"), F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("found"))
-        return F.aggregate(matches, first, step, lambda acc: acc["found"])
+        lengths = F.transform(matches, lambda match, i: F.length(match) + F.length(F.get(gaps, i)))
+        return let(lengths, lambda all_lengths: let(running(all_lengths, lambda x, y: x + y), lambda ends: F.transform(
+            matches, lambda match, i: F.struct(
+                (F.get(ends, i) - F.length(match)).alias("start"), F.get(ends, i).alias("end"), match.alias("text")))))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda matches: F.when(
         F.size(matches) > 0, let(F.split(text, pattern, -1), lambda gaps: placed(matches, gaps))
-    ).otherwise(F.array().cast(f"array<{span}>")))
+    ).otherwise(F.array().cast("array<struct<start:int,end:int,text:string>>")))
 
 
 def known_secrets(text: Column) -> list[Column]:
@@ -76,22 +82,38 @@ def _tail(z: Column) -> Column:
     return F.least(F.lit(1.0), F.exp(-0.717 * z - 0.416 * z * z))
 
 
+def _without(text: Column, characters: str) -> Column:
+    return F.translate(text, characters, "")
+
+
+def _common_letters(text: Column, common: float, rare: float) -> Column:
+    """How many standard deviations more common than rare letters it holds than text with these shares of both."""
+    count = lambda letters: F.length(text) - F.length(_without(text, letters + letters.upper()))
+    n = F.greatest(count(UPPER.lower()), F.lit(1)).cast("double")
+    return (count(COMMON) - count(RARE) - n * (common - rare)) / F.sqrt(n * (common + rare - (common - rare) ** 2))
+
+
 def _wordlike(text: Column) -> Column:
     """Probability that random letters hold so many common and so few rare ones."""
-    count = lambda letters: F.length(text) - F.length(F.translate(text, letters + letters.upper(), ""))
-    n = count(UPPER.lower()).cast("double")
-    mean = (len(COMMON) - len(RARE)) / 26
-    spread = ((len(COMMON) + len(RARE)) / 26 - mean**2) ** 0.5
-    return _tail(F.greatest((count(COMMON) - count(RARE) - n * mean) / (spread * F.sqrt(n)), F.lit(0.0)))
+    return _tail(F.greatest(_common_letters(text, len(COMMON) / 26, len(RARE) / 26), F.lit(0.0)))
+
+
+def ordinariness(text: Column) -> Column:
+    """p-value: small if ordinary text would hardly hold such letters, and digits so mixed with them."""
+    letters = -_common_letters(text, ORDINARY_COMMON, ORDINARY_RARE)
+    switches = F.size(F.split(text, "(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])")) - 1
+    expected = F.length(text) * ORDINARY_SWITCHES
+    mixed = (letters + (switches - expected) / F.sqrt(expected)) / 2**0.5
+    return _tail(F.greatest(F.when(_has_digit(text), mixed).otherwise(letters), F.lit(0.0)))
 
 
 def _has_digit(text: Column) -> Column:
-    return F.translate(text, DIGITS, "") != text
+    return _without(text, DIGITS) != text
 
 
 def randomness(text: Column) -> Column:
     """p-value of the battery: small if the string is no uniform draw from its alphabet."""
-    alphabet = F.coalesce(*[F.when(F.translate(text, x, "") == "", F.lit(x)) for x in ALPHABETS], F.lit(ALPHABETS[-2] + "-_"))
+    alphabet = F.coalesce(*[F.when(_without(text, x) == "", F.lit(x)) for x in ALPHABETS], F.lit(ALPHABETS[-2] + "-_"))
 
     def tests(letters: Column) -> Column:
         m, n = F.length(letters).cast("double"), F.length(text).cast("double")
@@ -128,11 +150,11 @@ def _step_of(p: Column) -> Column:
     return F.least(F.lit(STEPS), F.floor(-10 * F.log10(F.greatest(p, F.lit(1e-300)))).cast("int"))
 
 
-def dismissal_steps(counts: list[tuple[int, int, int]], share: float = FALSE_SHARE) -> list[int]:
-    """For each class the smallest step (-10 log10 p, rounded down) at which strings are dismissed.
+def rejection_steps(counts: list[tuple[int, int, int]], share: float = FALSE_SHARE) -> list[int]:
+    """For each class the smallest step (-10 log10 p, rounded down) at which strings are rejected.
 
     counts: class, step and number of strings.  Step by step from the smallest p-values, the largest
-    p-value whose expected false dismissals stay below `share` of all dismissals.
+    p-value whose expected false rejections stay below `share` of all rejections.
     """
     by = defaultdict(dict)
     for of, step, n in counts:
@@ -148,37 +170,59 @@ def dismissal_steps(counts: list[tuple[int, int, int]], share: float = FALSE_SHA
     return out
 
 
-def _blanked(text: Column, spans: Column) -> Column:
-    """The text with spaces in place of the spans, so that all else keeps its position."""
-    ordered = F.array_sort(F.transform(spans, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"))))
+def replaced(text: Column, spans: Column, filler) -> Column:
+    """The text with filler(length) in place of every span, or group of overlapping spans.
+
+    Pieces are cut from four bytes a character, so that a cut costs the same wherever it lies.
+    """
+    mark = F.unhex(F.lit("0000FEFF"))
+    cut = lambda wide, start, end: F.decode(F.concat(mark, F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
+
+    def parts(ordered: Column, reached: Column, wide: Column) -> Column:
+        before = lambda i: F.when(i > 0, F.get(reached, i - 1)).otherwise(0)
+        pieces = F.transform(ordered, lambda x, i: F.when(
+            # Spans that touch or overlap an earlier one add to its filler.
+            (i > 0) & (x["start"] < before(i)), filler(F.greatest(x["end"] - before(i), F.lit(0)), F.lit(False))
+        ).otherwise(F.concat(cut(wide, before(i), x["start"]), filler(x["end"] - x["start"], F.lit(True)))))
+        return F.concat(F.array_join(pieces, ""), cut(wide, F.element_at(reached, -1), F.length(text)))
+
+    def whole(ordered: Column) -> Column:
+        reached = running(F.transform(ordered, lambda x: x["end"]), lambda x, y: F.greatest(x, y))
+        return let(reached, lambda ends: let(F.encode(text, "UTF-32"), lambda wide: parts(ordered, ends, wide)))
 
-    def step(acc, x):
-        new = F.concat(F.substring(text, acc["at"] + 1, x["start"] - acc["at"]), F.repeat(F.lit(" "), x["end"] - F.greatest(acc["at"], x["start"])))
-        return F.struct(F.greatest(acc["at"], x["end"]).alias("at"), F.concat(acc["parts"], F.array(new)).alias("parts"))
+    ordered = F.sort_array(F.transform(spans, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"))))
+    return F.when(F.size(spans) > 0, let(ordered, whole)).otherwise(text)
 
-    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    whole = F.aggregate(ordered, first, step, lambda acc: F.concat(
-        F.array_join(acc["parts"], ""), F.substring(text, acc["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of the spans, so that all else keeps its position."""
+    return replaced(text, spans, lambda length, _: F.repeat(F.lit(" "), length))
 
 
-def find_secrets(docs: DataFrame, share: float = FALSE_SHARE) -> DataFrame:
+def find_secrets(docs: DataFrame, share: float = FALSE_SHARE, false_reports: float = FALSE_REPORTS) -> DataFrame:
     """The rows with `secrets`: `known` and `random`, arrays of kind, start and end (code points, end exclusive).
 
-    Strings of a known shape are always reported.  Random strings are looked for in what they leave.  Null and empty texts have none.  The p-values of all candidates of all texts set the
-    thresholds; only their counts by class and step reach the driver.  An existing column named
-    `secrets` is replaced.
+    Strings of a known shape are always reported.  Random strings are looked for in what they leave.  Null and empty
+    texts have none; repeated rows are judged alike.  Time grows in proportion to a text's length and, but for a
+    logarithm, its matches.  The p-values of all candidates of all texts set the thresholds; only their counts by class
+    and step reach the driver.  `share` bounds the random strings among those dismissed, `false_reports` the
+    ordinary ones among those reported.  An existing column named `secrets` is replaced.
     """
     text = F.coalesce(docs["text"], F.lit(""))
-    candidates = docs.select(F.explode(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))).alias("found"))
-    counts = candidates.select(_class_of(F.col("found")).alias("k"), _step_of(randomness(F.col("found"))).alias("step"))
-    limits = dismissal_steps([tuple(x) for x in counts.groupBy("k", "step").count().collect()], share)
-    dismissed = lambda x: _step_of(randomness(x)) >= F.get(F.lit(limits), _class_of(x))
+    rest = let(F.concat(*known_secrets(text)), lambda spans: _blanked(text, spans))
+    candidates = docs.select(F.explode(F.regexp_extract_all(rest, F.lit(CANDIDATE), F.lit(0))).alias("found"))
+    steps = F.explode(F.array(*[F.struct(F.lit(name).alias("test"), _step_of(test(F.col("found"))).alias("step"))
+                                for name, test in (("random", randomness), ("ordinary", ordinariness))]))
+    counts = candidates.select(_class_of(F.col("found")).alias("k"), steps.alias("of")).groupBy("of.test", "k", "of.step").count().collect()
+    limits = {name: rejection_steps([tuple(x)[1:] for x in counts if x["test"] == name], bound)
+              for name, bound in (("random", share), ("ordinary", false_reports))}
+    rejected = lambda test, name, x: _step_of(test(x)) >= F.get(F.lit(limits[name]), _class_of(x))
 
     known = docs.withColumn("secrets", let(F.concat(*known_secrets(text)), lambda spans: F.struct(
         spans.alias("known"), let(_blanked(text, spans), lambda rest: find(rest, CANDIDATE)).alias("random"))))
-    random = F.transform(F.filter("secrets.random", lambda x: ~dismissed(x["text"])),
-                         lambda x: F.struct(F.lit("random").alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
+    random = F.transform(
+        F.filter("secrets.random", lambda x: rejected(ordinariness, "ordinary", x["text"]) & ~rejected(randomness, "random", x["text"])),
+        lambda x: F.struct(F.lit("random").alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
     return known.withColumn("secrets", F.struct(F.col("secrets.known").alias("known"), random.alias("random")))
 
 
@@ -192,14 +236,4 @@ def listed(spans: Column) -> Column:
 
 def masked(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     """The text with every span, or group of overlapping spans, replaced."""
-    ordered = F.array_sort(F.transform(spans, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"))))
-
-    def step(acc, x):
-        new = F.concat(F.substring(text, acc["at"] + 1, x["start"] - acc["at"]), F.lit(mask))
-        grown = F.when(x["start"] >= acc["at"], F.concat(acc["parts"], F.array(new))).otherwise(acc["parts"])
-        return F.struct(F.greatest(acc["at"], x["end"]).alias("at"), grown.alias("parts"))
-
-    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    whole = F.aggregate(ordered, first, step, lambda acc: F.concat(
-        F.array_join(acc["parts"], ""), F.substring(text, acc["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+    return replaced(text, spans, lambda _, is_first: F.when(is_first, F.lit(mask)).otherwise(""))
