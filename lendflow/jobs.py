@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lendflow.operators import encoding, ranking
 from lendflow.plans import analytics, history, monitoring, staging
 from lendflow.plans.cleaning import category_audit
+from lendflow.plans.consistency import contradicting_financials
 from lendflow.plans.feeds import RAW_COLUMNS
 from lendflow.plans.mart import LABEL
 from lendflow.plans.warehouse import Warehouse
@@ -131,6 +132,11 @@ def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.row_reconciliation(_wh(spark, data_dir))
 
 
+def financial_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratios and totals of customers' financial profiles that their own components contradict."""
+    return contradicting_financials(merge_financial_profile(spark, data_dir))
+
+
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the six staging upserts in order, publish each table atomically, return the audit."""
     return staging.load_staging(_wh(spark, data_dir))

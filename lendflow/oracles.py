@@ -53,14 +53,19 @@ _AFTER_REPLAY = {
     "univariate_feature_auc": "plans/sql/single_feature_auc.sql",
     "ordered_target_encoding": "plans/sql/default_rates_of_earlier_applications.sql",
     "dataset_summary": "plans/sql/training_table_summary.sql",
+    "financial_consistency_check": "plans/sql/contradicting_financials.sql",
 }
 
 
+def replayed(rest: str) -> str:
+    """SQL that replays all deliveries and goes on with ``rest``, which may read ``<staging table>_final``."""
+    return (resources.files("lendflow") / _REPLAY).read_text() + rest
+
+
 def _load() -> dict[str, str]:
     root = resources.files("lendflow")
-    replay = (root / _REPLAY).read_text()
     return {name: (root / rel).read_text() for name, rel in _FILES.items()} | {
-        name: replay + (root / rel).read_text() for name, rel in _AFTER_REPLAY.items()}
+        name: replayed((root / rel).read_text()) for name, rel in _AFTER_REPLAY.items()}
 
 
 ORACLE_SQL = _load()
