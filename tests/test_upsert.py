@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from lendflow.operators.upsert import annotate_deliveries, delivery_changes, final_state, first_accepted, upsert
+from lendflow.operators.upsert import annotate_deliveries, delivery_changes, final_state, first_accepted, row_identity, upsert
 
 T1, T2, T3 = (dt.datetime(2026, 1, d) for d in (1, 2, 3))
 SCHEMA = "k long, v string, received_at timestamp, invalid string"
@@ -59,3 +59,17 @@ def test_classic_upsert_is_idempotent(spark):
     once = upsert(target, source, ["id"])
     twice = upsert(once, source, ["id"])
     assert sorted(once.collect()) == sorted(twice.collect()) == [(1, "a"), (2, "B"), (3, "c"), (4, "d")]
+
+
+def test_source_rows_with_equal_staged_values_stay_apart(spark):
+    source = spark.createDataFrame([(1, "a", None, T1), (1, None, "a", T1), (1, None, "a", T1)], "k long, x string, y string, received_at timestamp")
+    staged = source.select("k", F.lit("v").alias("v"), "received_at", F.lit("type").alias("invalid"), row_identity(["k", "x", "y"]).alias("__row"))
+    assert sorted(r.copies for r in annotate_deliveries(staged, ["k"], ["v"]).collect()) == [1, 2]
+
+
+def test_rows_are_shuffled_once_to_be_judged(spark, capsys):
+    """Repeats and conflicts are found where a key's rows already lie; the other exchange is that of rows without a key."""
+    staged = spark.createDataFrame([(1, "a", T1, None), (2, "b", T1, None)], SCHEMA)
+    capsys.readouterr()
+    annotate_deliveries(staged, ["k"], ["v"], row_col=None).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
