@@ -1,19 +1,16 @@
 """Compare a table with its copy by content, and say where they differ.
 
 Most of a copy is right, so ranges of keys are compared first by the number of their rows and by sums
-of row hashes, which no order of rows changes.  Only rows in ranges that differ are then compared as
-they are.
+of row hashes, which no order of rows changes.  Only rows in ranges that differ are then compared one by
+one, by 128 bits that stand for the whole row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _row_hash(columns: list[str]) -> Column:
-    """Hash of the struct ``row``; Spark's hash passes over NULLs, so their places are hashed too."""
-    return F.xxhash64("row", *[F.col("row")[c].isNull() for c in columns])
+from lendflow.operators.upsert import row_identity
 
 
 def differing_ranges(original: DataFrame, copy: DataFrame, keys: tuple[str, ...], width: int = 100) -> DataFrame:
@@ -27,10 +24,10 @@ def differing_ranges(original: DataFrame, copy: DataFrame, keys: tuple[str, ...]
 
     def side(df: DataFrame, sign: int) -> DataFrame:
         return df.select((df[keys[0]] - F.pmod(df[keys[0]], F.lit(width))).alias("range_start"),
-                         F.struct(*[df[c] for c in columns]).alias("row"), F.lit(sign).alias("sign"))
+                         F.struct(*[df[k] for k in keys]).alias("key"), row_identity(columns).alias("row"), F.lit(sign).alias("sign"))
 
     rows = side(original, 1).unionAll(side(copy, -1))
-    digest = _row_hash(columns)
+    digest = F.col("row.a")
     # Halves of the hashes, since whole ones would overflow a sum.
     half = lambda x: F.sum(F.col("sign") * x)
     suspects = (
@@ -42,8 +39,8 @@ def differing_ranges(original: DataFrame, copy: DataFrame, keys: tuple[str, ...]
     )
     found = ["range_start", "original_rows", "copy_rows"]
     unequal = (rows.join(suspects, F.col("range_start").eqNullSafe(F.col("suspect")))
-               .groupBy(*found, "row").agg(F.sum("sign").alias("surplus")).where("surplus <> 0"))
-    return (unequal.select(*found, F.struct(*[F.col("row")[k] for k in keys]).alias("key")).distinct()
+               .groupBy(*found, "key", "row").agg(F.sum("sign").alias("surplus")).where("surplus <> 0"))
+    return (unequal.select(*found, "key").distinct()
             .groupBy(*found).agg(F.count(F.lit(1)).alias("differing_keys")))
 
 
