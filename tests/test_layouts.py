@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from lendflow import jobs
+from lendflow.operators.upsert import final_state
 from lendflow.plans import daily
 from lendflow.plans.feeds import CUSTOMER, FEEDS, read_feed
 from lendflow.plans.mart import customer_rows
@@ -80,3 +81,10 @@ def test_customer_tables_join_without_exchange(spark, data_root):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert plan.count("SortMergeJoin") == 4 and "Exchange" not in plan
+
+
+def test_final_states_follow_from_judged_rows_without_exchange(spark, data_root):
+    wh = Warehouse.open(spark, f"{data_root}/sf0.001")
+    for feed in FEEDS:
+        plan = final_state(wh.annotated(feed.stage_table), feed.keys, feed.value_columns)._jdf.queryExecution().executedPlan().toString()
+        assert "Aggregate" in plan and "Exchange" not in plan
