@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from lendflow.operators.metrics import roc_auc
 from lendflow.plans import model as M
@@ -59,6 +60,13 @@ def test_unseen_and_null_categories_have_no_indicator(spark):
     assert vectors[0].count(1.0) == 1 and vectors[1] == vectors[2] == [0.0] * 3
 
 
+def test_values_too_rare_for_a_weight_take_no_place(spark):
+    """Made-up codes: half of the rows share one, the others have one each."""
+    codes = F.when(F.col("id") % 2 == 0, "common").otherwise(F.concat(F.lit("code "), F.col("id").cast("string")))
+    train = spark.range(100_000).select(codes.alias("c"), (F.col("id") % 3 == 0).cast("double").alias("label"))
+    assert M.fit_logistic(train, [], ["c"]).stages[-1].numFeatures == 1
+
+
 def test_padded_text_is_quoted_and_reads_back(spark):
     rows = [(1, " a", DAY), (2, "b\t", DAY), (3, "", None), (4, None, DAY), (5, 'c "d", e\nf', DAY), (None, "plain", DAY)]
     df = spark.createDataFrame(rows, "k int, text string, at timestamp").coalesce(2)
