@@ -10,6 +10,7 @@ from lendflow.plans import model as M
 from lendflow.plans.feeds import CUSTOMER, read_feed
 from lendflow.plans.layers import create_layers, load_landing
 from lendflow.session import new_run_dir
+from lendflow.sources import files
 from lendflow.sources.files import read_csv, write_csv
 from lendflow.sources.keyed import KeyedTable
 from lendflow.streaming import feeds as S
@@ -67,6 +68,14 @@ def test_values_too_rare_for_a_weight_take_no_place(spark):
     assert M.fit_logistic(train, [], ["c"]).stages[-1].numFeatures == 1
 
 
+def test_long_csv_is_cut_into_files_with_a_header_each(spark, monkeypatch):
+    monkeypatch.setattr(files, "ROWS_PER_CSV_FILE", 10)
+    df, path = spark.range(35).withColumn("text", F.lit("a\nb")).coalesce(1), new_run_dir(spark, "long_csv")
+    write_csv(df, path)
+    assert spark.read.text(path).select(F.col("_metadata.file_name")).distinct().count() == 4
+    assert sorted(read_csv(spark, path, df.schema).collect()) == sorted(df.collect())
+
+
 def test_padded_text_is_quoted_and_reads_back(spark):
     rows = [(1, " a", DAY), (2, "b\t", DAY), (3, "", None), (4, None, DAY), (5, 'c "d", e\nf', DAY), (None, "plain", DAY)]
     df = spark.createDataFrame(rows, "k int, text string, at timestamp").coalesce(2)
