@@ -43,6 +43,13 @@ def test_replacing_customers_adds_changes_and_removes(spark):
     assert table.read().isEmpty()
 
 
+def test_new_table_is_written_without_reading_the_touched_customers(spark):
+    unread = spark.range(1).select(F.raise_error(F.lit("read")).cast("bigint").alias("customer_id"))
+    table = KeyedTable(spark, new_run_dir(spark, "keyed"), buckets=4)
+    table.replace(unread, spark.createDataFrame([(1, "a"), (2, "b")], "customer_id bigint, v string"))
+    assert sorted(map(tuple, table.read().collect())) == [(1, "a"), (2, "b")]
+
+
 def test_streamed_delivery_leaves_other_customers_files(spark, data_root):
     schema = read_feed(spark, f"{data_root}/sf0.001", "demographics").schema
     blank, root = {f.name: None for f in schema.fields}, new_run_dir(spark, "streamed")
